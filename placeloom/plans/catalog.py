@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeloom.operators import places
+from placeloom.operators import audit, places, quality
 from placeloom.sources.tables import read_gazetteer
 
 
@@ -50,3 +50,102 @@ def all_places(spark: SparkSession, folder: str) -> DataFrame:
 def clean_place_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Search form of the documents: tidy labels, usable points, null unknown ranks."""
     return places.documents(read_gazetteer(spark, folder), clean=True)
+
+
+# Loss audits ---------------------------------------------------------------
+
+def dropped_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw region rows (all columns) lost because their country is missing."""
+    return audit.dropped_rows(read_gazetteer(spark, folder), "region")
+
+
+def dropped_localities(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw locality rows (all columns) lost because their country is missing."""
+    return audit.dropped_rows(read_gazetteer(spark, folder), "locality")
+
+
+def dropped_neighbourhoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw neighbourhood rows lost through a missing locality or country."""
+    return audit.dropped_rows(read_gazetteer(spark, folder), "neighbourhood")
+
+
+def dropped_boroughs(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw borough rows lost through a missing locality or country."""
+    return audit.dropped_rows(read_gazetteer(spark, folder), "borough")
+
+
+def dropped_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """At most 1,000 dropped locality rows, smallest ids first."""
+    return audit.dropped_preview(read_gazetteer(spark, folder))
+
+
+def coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Source rows against documents for each document layer."""
+    return audit.coverage_report(read_gazetteer(spark, folder))
+
+
+def coverage_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Source rows and documents per country and lower layer."""
+    return audit.coverage_by_country(read_gazetteer(spark, folder))
+
+
+def drop_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Dropped rows per layer and reason."""
+    return audit.drop_reasons(read_gazetteer(spark, folder))
+
+
+def invalid_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose chosen coordinate pair is present but unparseable."""
+    return audit.invalid_coordinates(read_gazetteer(spark, folder))
+
+
+def origin_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Why places sit at 0, 0."""
+    return audit.origin_points(read_gazetteer(spark, folder))
+
+
+def unranked_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Places with no usable population rank."""
+    return audit.unranked_places(read_gazetteer(spark, folder))
+
+
+# Data quality --------------------------------------------------------------
+
+def duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids held by more than one raw row across the six layers."""
+    return quality.duplicate_ids(read_gazetteer(spark, folder))
+
+
+def duplicate_rank_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids with more than one rank row."""
+    return quality.duplicate_rank_ids(read_gazetteer(spark, folder))
+
+
+def dangling_region_refs(spark: SparkSession, folder: str) -> DataFrame:
+    """Localities whose region key matches no region."""
+    return quality.dangling_region_refs(read_gazetteer(spark, folder))
+
+
+def region_country_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Localities whose region belongs to another country."""
+    return quality.region_country_mismatch(read_gazetteer(spark, folder))
+
+
+def inherited_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbourhood and borough keys that disagree with their locality's."""
+    return quality.inherited_key_conflicts(read_gazetteer(spark, folder))
+
+
+def label_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean labels shared by different places of a layer."""
+    return quality.label_collisions(places.documents(read_gazetteer(spark, folder), clean=True))
+
+
+def revision_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed between the oldest and latest revision of a place."""
+    return quality.revision_changes(read_gazetteer(spark, folder))
+
+
+def superseded_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Deprecated or superseded places with their successors."""
+    return quality.superseded_places(read_gazetteer(spark, folder))

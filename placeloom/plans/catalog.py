@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeloom.operators import audit, places, quality
-from placeloom.sources.tables import read_gazetteer
+from placeloom.model import REQUEST_TABLE
+from placeloom.operators import audit, geo_checks, places, quality, search
+from placeloom.sources.tables import read_gazetteer, read_table
 
 
 def _docs(spark: SparkSession, folder: str, layer: str) -> DataFrame:
@@ -149,3 +150,97 @@ def revision_changes(spark: SparkSession, folder: str) -> DataFrame:
 def superseded_places(spark: SparkSession, folder: str) -> DataFrame:
     """Deprecated or superseded places with their successors."""
     return quality.superseded_places(read_gazetteer(spark, folder))
+
+
+# Search --------------------------------------------------------------------
+
+def _clean(spark: SparkSession, folder: str) -> DataFrame:
+    return places.documents(read_gazetteer(spark, folder), clean=True)
+
+
+def label_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every clean label, with positions."""
+    return search.label_tokens(_clean(spark, folder))
+
+
+def autocomplete_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Autocomplete postings: (term, place id)."""
+    return search.autocomplete_index(_clean(spark, folder))
+
+
+def prefix_posting_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Places per autocomplete term."""
+    return search.prefix_posting_sizes(_clean(spark, folder))
+
+
+def prefix_topk_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best places of every autocomplete term."""
+    return search.prefix_topk_suggestions(_clean(spark, folder))
+
+
+def autocomplete_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten best label matches for every search request."""
+    return search.autocomplete(read_table(spark, folder, REQUEST_TABLE), _clean(spark, folder))
+
+
+def autocomplete_within_box(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten best label matches inside every request's map box."""
+    return search.autocomplete(
+        read_table(spark, folder, REQUEST_TABLE), _clean(spark, folder), within_box=True
+    )
+
+
+def exact_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Places whose name equals the request text exactly."""
+    docs = places.documents(read_gazetteer(spark, folder))
+    return search.exact_name_lookup(read_table(spark, folder, REQUEST_TABLE), docs)
+
+
+def field_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranked (3..8) localities of countries coded NA."""
+    return search.field_filter(places.documents(read_gazetteer(spark, folder), ["locality"]))
+
+
+def geo_bbox_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents inside every request's box."""
+    docs = places.documents(read_gazetteer(spark, folder))
+    return search.geo_bbox_filter(read_table(spark, folder, REQUEST_TABLE), docs)
+
+
+def geo_distance_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten nearest documents within every request's radius."""
+    docs = places.documents(read_gazetteer(spark, folder))
+    return search.geo_distance_search(read_table(spark, folder, REQUEST_TABLE), docs)
+
+
+def reverse_geocode(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest locality for every request with a point."""
+    docs = places.documents(read_gazetteer(spark, folder), ["locality"])
+    return search.reverse_geocode(read_table(spark, folder, REQUEST_TABLE), docs)
+
+
+# Spatial checks ------------------------------------------------------------
+
+def duplicate_place_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Same-named localities within 2 km of each other."""
+    return geo_checks.duplicate_place_candidates(read_gazetteer(spark, folder))
+
+
+def point_outside_country_bbox(spark: SparkSession, folder: str) -> DataFrame:
+    """Localities outside their country's bounding box."""
+    return geo_checks.point_outside_country_bbox(read_gazetteer(spark, folder))
+
+
+def parent_distance_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbourhoods more than 50 km from their locality."""
+    return geo_checks.parent_distance_outliers(read_gazetteer(spark, folder))
+
+
+def orphan_neighbourhood_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest locality within 25 km for neighbourhoods with a dangling key."""
+    return geo_checks.orphan_neighbourhood_repair(read_gazetteer(spark, folder))
+
+
+def place_density_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents per layer and one-degree cell."""
+    return geo_checks.place_density_grid(places.documents(read_gazetteer(spark, folder)))

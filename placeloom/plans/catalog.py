@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from placeloom.model import REQUEST_TABLE
-from placeloom.operators import audit, geo_checks, places, quality, search
+from placeloom.operators import audit, geo_checks, hierarchy, places, quality, rank_model, search, sketches
+from placeloom.plans import jobs
+from placeloom.session import work_dir
 from placeloom.sources.tables import read_gazetteer, read_table
 
 
@@ -244,3 +246,81 @@ def orphan_neighbourhood_repair(spark: SparkSession, folder: str) -> DataFrame:
 def place_density_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Documents per layer and one-degree cell."""
     return geo_checks.place_density_grid(places.documents(read_gazetteer(spark, folder)))
+
+
+# Hierarchy -----------------------------------------------------------------
+
+def locality_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide document per locality with continent, country and region."""
+    return hierarchy.locality_hierarchy(read_gazetteer(spark, folder))
+
+
+def hierarchy_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Hierarchy rows of countries named like a country coded NA."""
+    g = read_gazetteer(spark, folder)
+    return hierarchy.hierarchy_filter(hierarchy.locality_hierarchy(g), g.countries)
+
+
+def ancestor_closure(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ancestor of every place, with its distance in levels."""
+    return hierarchy.ancestor_closure(read_gazetteer(spark, folder))
+
+
+def descendant_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct descendants and direct children of every place."""
+    return hierarchy.descendant_counts(read_gazetteer(spark, folder))
+
+
+# Validation, revisions and exports ------------------------------------------
+
+def raw_layer_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Split raw rows into validated and quarantined tables; return the
+    quarantined (layer, id, reason) rows read back."""
+    g = read_gazetteer(spark, folder)
+    out = work_dir(spark, "validation")
+    quality.write_validated(g, f"{out}/validated", f"{out}/quarantine")
+    return quality.validation_failures(spark.read.parquet(f"{out}/quarantine"))
+
+
+def place_revision_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all raw layer rows into a current-places table; re-applying the
+    same rows leaves it unchanged."""
+    g = read_gazetteer(spark, folder)
+    rows = audit.all_layer_rows(g)
+    table = work_dir(spark, "current-places")
+    jobs.merge_latest_revisions(spark, table, rows)
+    return jobs.merge_latest_revisions(spark, table, rows)
+
+
+def places_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents written as Parquet partitioned by layer, read back."""
+    table = work_dir(spark, "places-by-layer")
+    docs = places.documents(read_gazetteer(spark, folder))
+    jobs.export_partitioned(docs, table)
+    jobs.export_partitioned(docs, table)
+    return jobs.read_partitioned(spark, table)
+
+
+def search_document_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested documents of all layers appended to one index folder, read back."""
+    index = work_dir(spark, "search-index")
+    jobs.export_search_documents(places.documents(read_gazetteer(spark, folder)), index)
+    return jobs.read_search_documents(spark, index)
+
+
+# Estimates and models ------------------------------------------------------
+
+def approx_distinct_names_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct locality names per country."""
+    g = read_gazetteer(spark, folder)
+    return sketches.approx_distinct_names_per_country(g.localities, g.countries)
+
+
+def approx_top_query_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred most typed query words."""
+    return sketches.top_query_words(read_table(spark, folder, REQUEST_TABLE))
+
+
+def rank_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted population rank for places without one."""
+    return rank_model.impute_ranks(read_gazetteer(spark, folder))

@@ -22,6 +22,13 @@ def read_csv_inferred(
     return spark.read.options(**opts).csv(path)
 
 
+def read_csv_text(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
+    """Read CSV with a header, every column as text; columns bind by header name."""
+    opts = dict(CSV_DEFAULTS)
+    opts.update({k: str(v) for k, v in (options or {}).items()})
+    return spark.read.options(**opts).csv(path)
+
+
 def read_csv_schema(
     spark: SparkSession,
     path: str,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.model import LAYER_TABLES, RANK_TABLE, RAW_COLUMNS, REQUEST_TABLE
-from placeloom.sources.csv import read_csv_inferred
+from placeloom.sources.csv import read_csv_text
 
 
 def table_path(folder: str, table: str, fmt: str = "parquet") -> str:
@@ -27,7 +27,9 @@ def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        return read_csv_inferred(spark, path)
+        # Text columns stay text (coordinates must reach the point rule
+        # verbatim); keys are cast by name afterwards.
+        return read_csv_text(spark, path)
     return spark.read.format(fmt).load(path)
 
 
@@ -43,7 +45,7 @@ def conform_raw(df: DataFrame) -> DataFrame:
     cols = []
     for field in RAW_SCHEMA.fields:
         if field.name in df.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
@@ -66,8 +68,8 @@ class Gazetteer:
 
     def ranks(self) -> DataFrame:
         return self.population_ranks.select(
-            F.col("id").cast("bigint").alias("id"),
-            F.col("population_rank").cast("int").alias("population_rank"),
+            F.col("id").try_cast("bigint").alias("id"),
+            F.col("population_rank").try_cast("int").alias("population_rank"),
         )
 
     def register_views(self) -> None:

@@ -324,3 +324,10 @@ def approx_top_query_words(spark: SparkSession, folder: str) -> DataFrame:
 def rank_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted population rank for places without one."""
     return rank_model.impute_ranks(read_gazetteer(spark, folder))
+
+
+def layer_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Country documents appended as quoted CSV with a header, read back."""
+    out = work_dir(spark, "country-csv")
+    jobs.write_layer_csv(country_places(spark, folder), out, mode="append")
+    return jobs.read_layer_csv(spark, out)

@@ -53,4 +53,10 @@ def write_csv(df: DataFrame, path: str, mode: str = "append", single_file: bool
     outputs, where it would funnel every row through one task.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).options(header="true", quoteAll="true").csv(path)
+    out.write.mode(mode).options(
+        header="true",
+        quoteAll="true",
+        # Keep text verbatim: labels end in a space and names may be padded.
+        ignoreLeadingWhiteSpace="false",
+        ignoreTrailingWhiteSpace="false",
+    ).csv(path)

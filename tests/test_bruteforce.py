@@ -237,3 +237,88 @@ def test_rank_model_held_out_error(spark, sf01):
     assert not math.isnan(mse_model)
     imputed = catalog.rank_imputation(spark, sf01)
     assert imputed.where((F.col("population_rank") < 0) | (F.col("population_rank") > 18)).isEmpty()
+
+
+def _rank_key(c):
+    return (c[3] is None, -(c[3] or 0), c[0], c[2])
+
+
+def test_label_tokens_and_posting_sizes(spark, sf01):
+    docs = _docs_rows(spark, sf01, clean=True)
+    words = _word_lists({r.label for r in docs if r.label is not None})
+    want_tokens = {(r.id, r.label, i, w) for r in docs if r.label is not None
+                   for i, w in enumerate(words[r.label])}
+    assert multiset(catalog.label_tokens(spark, sf01).collect()) == multiset(want_tokens)
+    places = defaultdict(set)
+    for r in docs:
+        if r.label is None:
+            continue
+        for w in words[r.label]:
+            for n in range(1, min(20, len(w)) + 1):
+                places[w[:n]].add(r.id)
+    want_sizes = {(t, len(ids), len(t)) for t, ids in places.items()}
+    assert multiset(catalog.prefix_posting_sizes(spark, sf01).collect()) == multiset(want_sizes)
+
+
+def test_prefix_topk_brute_force(spark, sf01):
+    cands = {(r.id, r.layer, r.label, r.population_rank)
+             for r in _docs_rows(spark, sf01, clean=True) if r.label is not None}
+    words = _word_lists({c[2] for c in cands})
+    by_term = defaultdict(set)
+    for c in cands:
+        for w in words[c[2]]:
+            for n in range(1, min(20, len(w)) + 1):
+                by_term[w[:n]].add(c)
+    want = []
+    for t, cs in by_term.items():
+        top = sorted(cs, key=_rank_key)[:10]
+        want += [(t, i + 1, *c) for i, c in enumerate(top)]
+    assert multiset(catalog.prefix_topk_suggestions(spark, sf01).collect()) == multiset(want)
+
+
+def test_autocomplete_within_box_brute_force(spark, sf01):
+    got = catalog.autocomplete_within_box(spark, sf01).collect()
+    cands = {(r.id, r.layer, r.label, r.population_rank, r.lat, r.lon)
+             for r in _docs_rows(spark, sf01, clean=True)
+             if r.label is not None and r.lat is not None and r.lon is not None}
+    words = _word_lists({c[2] for c in cands})
+    reqs = duckdb_rows(sf01, """SELECT DISTINCT request_id, query_text, layer, box_south, box_north, box_west, box_east
+                                FROM search_requests WHERE query_text IS NOT NULL AND box_south IS NOT NULL
+                                AND box_north IS NOT NULL AND box_west IS NOT NULL AND box_east IS NOT NULL""")
+    want = []
+    for rid, text, layer, s, n, w, e in reqs:
+        q = sorted({x[:20] for x in _word_lists([text])[text]})
+        if not q:
+            continue
+
+        def inside(lat, lon):
+            in_lon = (w <= lon <= e) if w <= e else (lon >= w or lon <= e)
+            return s <= lat <= n and in_lon
+
+        hits = [c for c in cands if (layer is None or c[1] == layer) and inside(c[4], c[5])
+                and all(any(x.startswith(y) for x in words[c[2]]) for y in q)]
+        hits.sort(key=lambda c: (*_rank_key(c), c[4], c[5]))
+        want += [(rid, i + 1, *c[:4]) for i, c in enumerate(hits[:10])]
+    assert multiset(got) == multiset(want)
+    assert len(want) > 0
+
+
+def test_label_collisions_brute_force(spark, sf01):
+    ids = defaultdict(set)
+    for r in _docs_rows(spark, sf01, clean=True):
+        if r.label is not None and r.id is not None:
+            ids[(r.layer, r.label)].add(r.id)
+    want = {(k[0], k[1], len(v), min(v), max(v)) for k, v in ids.items() if len(v) >= 2}
+    assert multiset(catalog.label_collisions(spark, sf01).collect()) == multiset(want)
+
+
+def test_descendant_counts_match_closure(spark, sf001):
+    closure = catalog.ancestor_closure(spark, sf001).collect()
+    desc = defaultdict(set)
+    kids = defaultdict(set)
+    for i, a, d in closure:
+        desc[a].add(i)
+        if d == 1:
+            kids[a].add(i)
+    want = {(a, len(v), len(kids[a])) for a, v in desc.items()}
+    assert multiset(catalog.descendant_counts(spark, sf001).collect()) == multiset(want)

@@ -106,6 +106,50 @@ def usable_point() -> Column:
     return F.when(~((p["lat"] == 0) & (p["lon"] == 0)), p)
 
 
+# Columns added by with_point_parts: the four coordinate texts parsed once,
+# and whether each pair is present.
+PART_COLUMNS = ("_lbl_lat", "_lbl_lon", "_geo_lat", "_geo_lon", "_lbl_present", "_geo_present")
+
+
+def point_parts() -> list[Column]:
+    """Parsed coordinate values and pair presence, as columns to add once so
+    that the point rules below read them instead of re-parsing the text."""
+    return [
+        parse_number(LABEL_PAIR[0]).alias("_lbl_lat"),
+        parse_number(LABEL_PAIR[1]).alias("_lbl_lon"),
+        parse_number(GEOMETRY_PAIR[0]).alias("_geo_lat"),
+        parse_number(GEOMETRY_PAIR[1]).alias("_geo_lon"),
+        pair_present(LABEL_PAIR).alias("_lbl_present"),
+        pair_present(GEOMETRY_PAIR).alias("_geo_present"),
+    ]
+
+
+def point_from_parts(clean: bool = False) -> tuple[Column, Column]:
+    """(lat, lon) of a document from the point_parts columns.
+
+    Export form: the label pair when present (0, 0 if it does not parse),
+    else the geometry pair when present (0, 0 if it does not parse), else
+    0, 0. Clean form: a parsed label pair that is not 0, 0, else a parsed
+    geometry pair, else null. A parsed value is never null, and a value that
+    parses is never blank.
+    """
+    la, lo, ga, go = (F.col(c) for c in PART_COLUMNS[:4])
+    lbl_ok = la.isNotNull() & lo.isNotNull()
+    geo_ok = ga.isNotNull() & go.isNotNull()
+    zero = F.lit(0.0)
+    if clean:
+        use_lbl = lbl_ok & ~((la == 0) & (lo == 0))
+        return (
+            F.when(use_lbl, la).when(geo_ok, ga),
+            F.when(use_lbl, lo).when(geo_ok, go),
+        )
+    lp, gp = F.col("_lbl_present"), F.col("_geo_present")
+    return (
+        F.when(lp, F.when(lbl_ok, la).otherwise(zero)).when(gp, F.when(geo_ok, ga).otherwise(zero)).otherwise(zero),
+        F.when(lp, F.when(lbl_ok, lo).otherwise(zero)).when(gp, F.when(geo_ok, go).otherwise(zero)).otherwise(zero),
+    )
+
+
 def haversine_km(lat1, lon1, lat2, lon2) -> Column:
     """Great-circle distance in km on a sphere of EARTH_RADIUS_KM."""
     lat1, lon1, lat2, lon2 = (F.radians(_col(c)) for c in (lat1, lon1, lat2, lon2))

@@ -27,7 +27,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.functions.coords import clean_point, document_point
+from placeloom.functions.coords import point_from_parts, point_parts
 from placeloom.functions.labels import clean_label, export_label
 from placeloom.model import DOC_COLUMNS, DOCUMENT_LAYERS, NESTED_DOC_COLUMNS
 from placeloom.sources.tables import Gazetteer
@@ -169,13 +169,14 @@ def documents(
     search form: tidy labels, null point and null rank when unknown.
     """
     ranked = with_rank(place_rows(g, layers), g)
-    pt = clean_point() if clean else document_point()
+    parsed = ranked.select("*", *point_parts())
+    lat, lon = point_from_parts(clean)
     rank = F.col("population_rank") if clean else F.coalesce(F.col("population_rank"), F.lit(0))
-    out = ranked.select(
+    out = parsed.select(
         "id",
         "name",
-        pt["lat"].alias("lat"),
-        pt["lon"].alias("lon"),
+        lat.alias("lat"),
+        lon.alias("lon"),
         F.col("parent_id").cast("bigint").alias("parent_id"),
         "layer",
         _label(clean).alias("label"),

@@ -6,12 +6,10 @@ and filter pushdown down to the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeloom.model import LAYER_TABLES, RANK_TABLE, RAW_COLUMNS, REQUEST_TABLE
+from placeloom.model import LAYER_TABLES, RANK_TABLE, RAW_COLUMNS, RAW_SCHEMA, REQUEST_TABLE
 from placeloom.sources.csv import read_csv_text
 
 
@@ -34,40 +32,72 @@ def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet
 
 
 def conform_raw(df: DataFrame) -> DataFrame:
-    """Bring a raw layer to the 26-column layout with bigint keys and text coordinates.
-
-    CSV inference may type coordinates as doubles and ids as ints; documents
-    need the raw coordinate text (a blank and a junk value behave differently),
-    so every non-key column is carried as text.
-    """
-    from placeloom.model import RAW_SCHEMA
-
+    """Bring a raw layer to the 26-column layout with bigint keys and text
+    coordinates (the point rule needs the raw text: a blank and a junk value
+    behave differently). Columns already of the right type are kept as they
+    are; others are cast by name, so a CSV read as text binds correctly."""
+    types = dict(df.dtypes)
     cols = []
     for field in RAW_SCHEMA.fields:
-        if field.name in df.columns:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+        name, want = field.name, field.dataType.simpleString()
+        if types.get(name) == want:
+            cols.append(name)
+        elif name in types:
+            cols.append(F.col(name).try_cast(field.dataType).alias(name))
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            cols.append(F.lit(None).cast(field.dataType).alias(name))
+    if cols == list(RAW_COLUMNS) and list(df.columns) == list(RAW_COLUMNS):
+        return df
     return df.select(*cols)
 
 
-@dataclass(frozen=True)
 class Gazetteer:
-    """The seven input tables of the place jobs, raw and unprojected."""
+    """The seven input tables of the place jobs, raw and unprojected.
+
+    Tables are opened on first use, so a job reads only the tables it needs.
+    Any table may also be given directly (for example a stream of localities).
+    """
 
-    continents: DataFrame
-    countries: DataFrame
-    regions: DataFrame
-    localities: DataFrame
-    neighbourhoods: DataFrame
-    boroughs: DataFrame
-    population_ranks: DataFrame
+    _TABLES = (*LAYER_TABLES.values(), RANK_TABLE)
+
+    def __init__(self, spark: SparkSession | None = None, folder: str | None = None,
+                 fmt: str = "parquet", **tables: DataFrame):
+        unknown = set(tables) - set(self._TABLES)
+        if unknown:
+            raise ValueError(f"unknown tables: {sorted(unknown)}")
+        self._spark, self._folder, self._fmt = spark, folder, fmt
+        self._tables = dict(tables)
+
+    def _get(self, table: str) -> DataFrame:
+        if table not in self._tables:
+            if self._folder is None:
+                raise ValueError(f"table {table} was not given")
+            df = read_table(self._spark, self._folder, table, self._fmt)
+            self._tables[table] = df if table == RANK_TABLE else conform_raw(df)
+        return self._tables[table]
+
+    def replace(self, **tables: DataFrame) -> "Gazetteer":
+        """A copy with some tables swapped for the given DataFrames."""
+        out = Gazetteer(self._spark, self._folder, self._fmt, **self._tables)
+        out._tables.update(tables)
+        return out
+
+    continents = property(lambda self: self._get("continents"))
+    countries = property(lambda self: self._get("countries"))
+    regions = property(lambda self: self._get("regions"))
+    localities = property(lambda self: self._get("localities"))
+    neighbourhoods = property(lambda self: self._get("neighbourhoods"))
+    boroughs = property(lambda self: self._get("boroughs"))
+    population_ranks = property(lambda self: self._get(RANK_TABLE))
 
     def layer(self, layer: str) -> DataFrame:
-        return getattr(self, LAYER_TABLES[layer])
+        return self._get(LAYER_TABLES[layer])
 
     def ranks(self) -> DataFrame:
-        return self.population_ranks.select(
+        r = self.population_ranks
+        if dict(r.dtypes) == {"id": "bigint", "population_rank": "int"}:
+            return r.select("id", "population_rank")
+        return r.select(
             F.col("id").try_cast("bigint").alias("id"),
             F.col("population_rank").try_cast("int").alias("population_rank"),
         )
@@ -80,12 +110,8 @@ class Gazetteer:
 
 
 def read_gazetteer(spark: SparkSession, folder: str, fmt: str = "parquet") -> Gazetteer:
-    """Read the six layers and the rank table from one folder."""
-    layers = {
-        table: conform_raw(read_table(spark, folder, table, fmt)) for table in LAYER_TABLES.values()
-    }
-    ranks = read_table(spark, folder, RANK_TABLE, fmt)
-    return Gazetteer(population_ranks=ranks, **layers)
+    """The six layers and the rank table of one folder, opened on first use."""
+    return Gazetteer(spark, folder, fmt)
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:

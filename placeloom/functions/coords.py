@@ -101,9 +101,11 @@ def geometry_point() -> Column:
 
 def usable_point() -> Column:
     """Document point for quality checks: null where the document would sit at
-    0, 0 for want of a usable pair, or where the chosen pair is 0, 0."""
-    p = document_point()
-    return F.when(~((p["lat"] == 0) & (p["lon"] == 0)), p)
+    0, 0 for want of a usable pair, or where the chosen pair is 0, 0.
+    Reads the point_parts columns, which must be added first."""
+    lat, lon = point_from_parts(clean=False)
+    p = point(lat, lon)
+    return F.when(~((lat == 0) & (lon == 0)), p)
 
 
 # Columns added by with_point_parts: the four coordinate texts parsed once,

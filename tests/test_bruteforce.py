@@ -10,6 +10,13 @@ import pytest
 from oracle import duckdb_rows, multiset
 from placeloom.plans import catalog
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request):
+    import os
+
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 HAV = """2 * 6371.0088 * asin(least(1.0, sqrt(
     pow(sin(radians({b_lat} - {a_lat}) / 2), 2)
     + cos(radians({a_lat})) * cos(radians({b_lat})) * pow(sin(radians({b_lon} - {a_lon}) / 2), 2))))"""
@@ -27,11 +34,11 @@ def _con(rows, name, cols):
     return con
 
 
-def test_geo_distance_search_brute_force(spark, sf01):
-    got = catalog.geo_distance_search(spark, sf01).collect()
-    docs = [(r.id, r.layer, r.lat, r.lon) for r in _docs_rows(spark, sf01)]
+def test_geo_distance_search_brute_force(spark, tables):
+    got = catalog.geo_distance_search(spark, tables).collect()
+    docs = [(r.id, r.layer, r.lat, r.lon) for r in _docs_rows(spark, tables)]
     con = _con(list(set(docs)), "docs", ["id BIGINT", "layer VARCHAR", "lat DOUBLE", "lon DOUBLE"])
-    reqs = duckdb_rows(sf01, "SELECT DISTINCT request_id, layer, lat, lon, radius_km FROM search_requests "
+    reqs = duckdb_rows(tables, "SELECT DISTINCT request_id, layer, lat, lon, radius_km FROM search_requests "
                              "WHERE lat IS NOT NULL AND lon IS NOT NULL AND radius_km IS NOT NULL")
     con.execute("CREATE TABLE req (request_id BIGINT, layer VARCHAR, lat DOUBLE, lon DOUBLE, radius_km DOUBLE)")
     con.executemany("INSERT INTO req VALUES (?, ?, ?, ?, ?)", reqs)
@@ -47,11 +54,11 @@ def test_geo_distance_search_brute_force(spark, sf01):
     assert len(want) > 0
 
 
-def test_reverse_geocode_brute_force(spark, sf01):
-    got = catalog.reverse_geocode(spark, sf01).collect()
-    locs = {(r.id, r.name, r.lat, r.lon) for r in catalog.locality_places(spark, sf01).collect()}
+def test_reverse_geocode_brute_force(spark, tables):
+    got = catalog.reverse_geocode(spark, tables).collect()
+    locs = {(r.id, r.name, r.lat, r.lon) for r in catalog.locality_places(spark, tables).collect()}
     con = _con(list(locs), "locs", ["id BIGINT", "name VARCHAR", "lat DOUBLE", "lon DOUBLE"])
-    reqs = duckdb_rows(sf01, "SELECT DISTINCT request_id, lat, lon FROM search_requests "
+    reqs = duckdb_rows(tables, "SELECT DISTINCT request_id, lat, lon FROM search_requests "
                              "WHERE lat IS NOT NULL AND lon IS NOT NULL")
     con.execute("CREATE TABLE req (request_id BIGINT, lat DOUBLE, lon DOUBLE)")
     con.executemany("INSERT INTO req VALUES (?, ?, ?)", reqs)
@@ -73,12 +80,12 @@ def _word_lists(labels):
     return {lab: [w for w in word.findall(lab.lower())] for lab in labels}
 
 
-def test_autocomplete_search_brute_force(spark, sf01):
-    got = catalog.autocomplete_search(spark, sf01).collect()
+def test_autocomplete_search_brute_force(spark, tables):
+    got = catalog.autocomplete_search(spark, tables).collect()
     cands = {(r.id, r.layer, r.label, r.population_rank)
-             for r in _docs_rows(spark, sf01, clean=True) if r.label is not None}
+             for r in _docs_rows(spark, tables, clean=True) if r.label is not None}
     words = _word_lists({c[2] for c in cands})
-    reqs = duckdb_rows(sf01, "SELECT DISTINCT request_id, query_text, layer FROM search_requests")
+    reqs = duckdb_rows(tables, "SELECT DISTINCT request_id, query_text, layer FROM search_requests")
     want = []
     for rid, text, layer in reqs:
         q = sorted({w[:20] for w in _word_lists([text or ""])[text or ""]})
@@ -93,9 +100,9 @@ def test_autocomplete_search_brute_force(spark, sf01):
     assert len(want) > 0
 
 
-def test_prefix_index_brute_force(spark, sf01):
-    got = multiset(catalog.autocomplete_index(spark, sf01).collect())
-    docs = _docs_rows(spark, sf01, clean=True)
+def test_prefix_index_brute_force(spark, tables):
+    got = multiset(catalog.autocomplete_index(spark, tables).collect())
+    docs = _docs_rows(spark, tables, clean=True)
     words = _word_lists({r.label for r in docs if r.label is not None})
     want = set()
     for r in docs:
@@ -127,9 +134,9 @@ def test_duplicate_place_candidates_brute_force(spark, odd):
     assert multiset(got) == multiset(rows)
 
 
-def test_orphan_repair_brute_force(spark, sf01):
-    got = catalog.orphan_neighbourhood_repair(spark, sf01).collect()
-    rows = duckdb_rows(sf01, f"""
+def test_orphan_repair_brute_force(spark, tables):
+    got = catalog.orphan_neighbourhood_repair(spark, tables).collect()
+    rows = duckdb_rows(tables, f"""
         WITH pt AS (
           SELECT *, CASE WHEN coalesce(trim(lbl_latitude) <> '' AND trim(lbl_longitude) <> '', false) THEN 'L'
                          WHEN coalesce(trim(geom_latitude) <> '' AND trim(geom_longitude) <> '', false) THEN 'G' END AS pick
@@ -151,7 +158,11 @@ def test_orphan_repair_brute_force(spark, sf01):
     assert len(rows) > 0
 
 
-def test_ancestor_closure_brute_force(spark, sf001):
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_ancestor_closure_brute_force(spark, name):
+    import os
+
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], name)
     got = catalog.ancestor_closure(spark, sf001).collect()
     links = defaultdict(set)
     ids = set()
@@ -186,9 +197,9 @@ def test_ancestor_closure_brute_force(spark, sf001):
     assert multiset(got) == multiset(want)
 
 
-def test_approx_distinct_names_within_bounds(spark, sf01):
-    got = {r.country_id: r.distinct_names for r in catalog.approx_distinct_names_per_country(spark, sf01).collect()}
-    exact = dict(duckdb_rows(sf01, """
+def test_approx_distinct_names_within_bounds(spark, tables):
+    got = {r.country_id: r.distinct_names for r in catalog.approx_distinct_names_per_country(spark, tables).collect()}
+    exact = dict(duckdb_rows(tables, """
         SELECT l.country_id, count(DISTINCT lower(trim(l.name))) FROM localities l
         WHERE l.country_id IN (SELECT id FROM countries) GROUP BY l.country_id"""))
     assert set(got) == set(exact)
@@ -199,14 +210,14 @@ def test_approx_distinct_names_within_bounds(spark, sf01):
             assert abs(got[k] - n) <= 0.05 * n
 
 
-def test_top_query_words_exact(spark, sf01):
-    got = catalog.approx_top_query_words(spark, sf01).collect()
+def test_top_query_words_exact(spark, tables):
+    got = catalog.approx_top_query_words(spark, tables).collect()
     assert len(got) == 100
     import regex
 
     word = regex.compile(r"[\p{L}\p{M}\p{N}_]+(?:['’.][\p{L}\p{M}\p{N}_]+)*")
     freq = defaultdict(int)
-    for rid, text in duckdb_rows(sf01, "SELECT DISTINCT request_id, query_text FROM search_requests"):
+    for rid, text in duckdb_rows(tables, "SELECT DISTINCT request_id, query_text FROM search_requests"):
         for w in set(word.findall((text or "").lower())):
             freq[w] += 1
     for r in got:
@@ -243,12 +254,12 @@ def _rank_key(c):
     return (c[3] is None, -(c[3] or 0), c[0], c[2])
 
 
-def test_label_tokens_and_posting_sizes(spark, sf01):
-    docs = _docs_rows(spark, sf01, clean=True)
+def test_label_tokens_and_posting_sizes(spark, tables):
+    docs = _docs_rows(spark, tables, clean=True)
     words = _word_lists({r.label for r in docs if r.label is not None})
     want_tokens = {(r.id, r.label, i, w) for r in docs if r.label is not None
                    for i, w in enumerate(words[r.label])}
-    assert multiset(catalog.label_tokens(spark, sf01).collect()) == multiset(want_tokens)
+    assert multiset(catalog.label_tokens(spark, tables).collect()) == multiset(want_tokens)
     places = defaultdict(set)
     for r in docs:
         if r.label is None:
@@ -257,12 +268,12 @@ def test_label_tokens_and_posting_sizes(spark, sf01):
             for n in range(1, min(20, len(w)) + 1):
                 places[w[:n]].add(r.id)
     want_sizes = {(t, len(ids), len(t)) for t, ids in places.items()}
-    assert multiset(catalog.prefix_posting_sizes(spark, sf01).collect()) == multiset(want_sizes)
+    assert multiset(catalog.prefix_posting_sizes(spark, tables).collect()) == multiset(want_sizes)
 
 
-def test_prefix_topk_brute_force(spark, sf01):
+def test_prefix_topk_brute_force(spark, tables):
     cands = {(r.id, r.layer, r.label, r.population_rank)
-             for r in _docs_rows(spark, sf01, clean=True) if r.label is not None}
+             for r in _docs_rows(spark, tables, clean=True) if r.label is not None}
     words = _word_lists({c[2] for c in cands})
     by_term = defaultdict(set)
     for c in cands:
@@ -273,16 +284,16 @@ def test_prefix_topk_brute_force(spark, sf01):
     for t, cs in by_term.items():
         top = sorted(cs, key=_rank_key)[:10]
         want += [(t, i + 1, *c) for i, c in enumerate(top)]
-    assert multiset(catalog.prefix_topk_suggestions(spark, sf01).collect()) == multiset(want)
+    assert multiset(catalog.prefix_topk_suggestions(spark, tables).collect()) == multiset(want)
 
 
-def test_autocomplete_within_box_brute_force(spark, sf01):
-    got = catalog.autocomplete_within_box(spark, sf01).collect()
+def test_autocomplete_within_box_brute_force(spark, tables):
+    got = catalog.autocomplete_within_box(spark, tables).collect()
     cands = {(r.id, r.layer, r.label, r.population_rank, r.lat, r.lon)
-             for r in _docs_rows(spark, sf01, clean=True)
+             for r in _docs_rows(spark, tables, clean=True)
              if r.label is not None and r.lat is not None and r.lon is not None}
     words = _word_lists({c[2] for c in cands})
-    reqs = duckdb_rows(sf01, """SELECT DISTINCT request_id, query_text, layer, box_south, box_north, box_west, box_east
+    reqs = duckdb_rows(tables, """SELECT DISTINCT request_id, query_text, layer, box_south, box_north, box_west, box_east
                                 FROM search_requests WHERE query_text IS NOT NULL AND box_south IS NOT NULL
                                 AND box_north IS NOT NULL AND box_west IS NOT NULL AND box_east IS NOT NULL""")
     want = []
@@ -303,13 +314,13 @@ def test_autocomplete_within_box_brute_force(spark, sf01):
     assert len(want) > 0
 
 
-def test_label_collisions_brute_force(spark, sf01):
+def test_label_collisions_brute_force(spark, tables):
     ids = defaultdict(set)
-    for r in _docs_rows(spark, sf01, clean=True):
+    for r in _docs_rows(spark, tables, clean=True):
         if r.label is not None and r.id is not None:
             ids[(r.layer, r.label)].add(r.id)
     want = {(k[0], k[1], len(v), min(v), max(v)) for k, v in ids.items() if len(v) >= 2}
-    assert multiset(catalog.label_collisions(spark, sf01).collect()) == multiset(want)
+    assert multiset(catalog.label_collisions(spark, tables).collect()) == multiset(want)
 
 
 def test_descendant_counts_match_closure(spark, sf001):

@@ -8,19 +8,31 @@ when the cluster does not.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; fails when none is set."""
-    d = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    Taken from the session (spark.checkpoint.dir or the context's checkpoint
+    folder). When neither is set and Spark runs in local mode, every task
+    runs on this machine, so a fresh local folder is shared by all of them
+    and is set as the session's checkpoint folder. On a cluster an unset
+    folder is an error: a machine-local folder would not survive the loss of
+    an executor.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+        if not d and sc.master.startswith("local"):
+            d = tempfile.mkdtemp(prefix="placeloom-checkpoints-")
         if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir()
+            sc.setCheckpointDir(d)
+            d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"

@@ -38,15 +38,18 @@ def conform_raw(df: DataFrame) -> DataFrame:
     are; others are cast by name, so a CSV read as text binds correctly."""
     types = dict(df.dtypes)
     cols = []
+    as_is = True
     for field in RAW_SCHEMA.fields:
         name, want = field.name, field.dataType.simpleString()
         if types.get(name) == want:
             cols.append(name)
-        elif name in types:
-            cols.append(F.col(name).try_cast(field.dataType).alias(name))
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(name))
-    if cols == list(RAW_COLUMNS) and list(df.columns) == list(RAW_COLUMNS):
+            as_is = False
+            if name in types:
+                cols.append(F.col(name).try_cast(field.dataType).alias(name))
+            else:
+                cols.append(F.lit(None).cast(field.dataType).alias(name))
+    if as_is and list(df.columns) == list(RAW_COLUMNS):
         return df
     return df.select(*cols)
 

@@ -93,3 +93,25 @@ def test_text_tables_are_conformed_by_name(spark):
     assert tuple(out.columns) == RAW_COLUMNS
     row = out.first()
     assert (row.id, row.name, row.lbl_latitude, row.country_id) == (7, "x", "1.50", None)
+
+
+def test_duplicate_candidates_known_pairs(spark):
+    from placeloom.model import RAW_COLUMNS, RAW_SCHEMA
+    from placeloom.operators.geo_checks import duplicate_place_candidates
+    from placeloom.sources.tables import Gazetteer
+
+    def row(i, name, lat, lon):
+        r = dict.fromkeys(RAW_COLUMNS)
+        r.update(id=i, name=name, lbl_latitude=str(lat), lbl_longitude=str(lon), placetype="locality")
+        return tuple(r[c] for c in RAW_COLUMNS)
+
+    # Made-up localities: near pairs with the same name key, a pair across
+    # the antimeridian, a different name, a far copy and a repeated version.
+    rows = [
+        row(1, "Port", 10.0, 20.0), row(2, " port", 10.005, 20.005), row(3, "Port", 10.5, 20.0),
+        row(4, "Mill", 10.0, 20.0), row(5, "Edge", 0.0, 179.9995), row(6, "edge", 0.0, -179.9995),
+        row(2, "port", 10.005, 20.005), row(7, "Port", 10.0, 20.0),
+    ]
+    g = Gazetteer(localities=spark.createDataFrame(rows, RAW_SCHEMA))
+    got = {(r.id_a, r.id_b) for r in duplicate_place_candidates(g).collect()}
+    assert got == {(1, 2), (1, 7), (2, 7), (5, 6)}

@@ -149,3 +149,22 @@ def test_nearest_k_with_huge_and_small_radius(spark):
     got = nearest_k(q, c, "request_id", ["id", "layer", "c_lat", "c_lon"], k=10, radius="radius_km",
                     keep=F.col("qlayer").isNull() | (F.col("qlayer") == F.col("layer")))
     assert sorted((r.request_id, r.position, r.id) for r in got.collect()) == sorted(want)
+
+
+def test_within_radius_top_k_matches_nearest_k(spark):
+    import random
+
+    from placeloom.operators.spatial import nearest_k, within_radius_top_k
+
+    rnd = random.Random(4)
+    # Made-up points; radii from a few km to larger than the Earth.
+    cands = [(i, rnd.uniform(-60, 60), rnd.uniform(-180, 180)) for i in range(300)]
+    queries = [(i, rnd.uniform(-60, 60), rnd.uniform(-180, 180), r)
+               for i, r in enumerate([5.0, 300.0, 900.0, 2500.0, 50000.0, 1500.0])]
+    q = spark.createDataFrame(queries, "qid int, q_lat double, q_lon double, radius_km double")
+    c = spark.createDataFrame(cands, "id int, c_lat double, c_lon double")
+    a = within_radius_top_k(q, c, "qid", ["id"], k=5, radius="radius_km")
+    b = nearest_k(q, c, "qid", ["id"], k=5, radius="radius_km")
+    rows = lambda df: sorted((r.qid, r.position, r.id) for r in df.collect())
+    assert rows(a) == rows(b)
+    assert len(rows(a)) > 5

@@ -47,14 +47,6 @@ def pair_parses(pair=LABEL_PAIR) -> Column:
     return F.coalesce(parses(pair[0]) & parses(pair[1]), F.lit(False))
 
 
-def chosen_pair() -> Column:
-    """Which pair a document uses: 'label' if both label values are present,
-    else 'geometry' if both geometry values are, else null."""
-    return (
-        F.when(pair_present(LABEL_PAIR), F.lit("label"))
-        .when(pair_present(GEOMETRY_PAIR), F.lit("geometry"))
-    )
-
 
 def point(lat: Column, lon: Column) -> Column:
     return F.struct(lat.cast("double").alias("lat"), lon.cast("double").alias("lon"))
@@ -99,14 +91,6 @@ def geometry_point() -> Column:
     return F.when(lat.isNotNull() & lon.isNotNull(), point(lat, lon)).otherwise(origin())
 
 
-def usable_point() -> Column:
-    """Document point for quality checks: null where the document would sit at
-    0, 0 for want of a usable pair, or where the chosen pair is 0, 0.
-    Reads the point_parts columns, which must be added first."""
-    lat, lon = point_from_parts(clean=False)
-    p = point(lat, lon)
-    return F.when(~((lat == 0) & (lon == 0)), p)
-
 
 # Columns added by with_point_parts: the four coordinate texts parsed once,
 # and whether each pair is present.

@@ -120,7 +120,3 @@ def read_gazetteer(spark: SparkSession, folder: str, fmt: str = "parquet") -> Ga
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Search requests, one row per request id (repeated deliveries are copies)."""
     return read_table(spark, folder, REQUEST_TABLE).dropDuplicates(["request_id"])
-
-
-def raw_layer_columns() -> list[str]:
-    return list(RAW_COLUMNS)

@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from placeloom.session import work_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` once as Parquet in the shared folder and return it reread.
+
+    Later stages then neither recompute it nor depend on the executors that
+    made it, and Spark knows its size when it chooses a join.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

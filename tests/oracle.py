@@ -6,11 +6,6 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = (
-    "continents", "countries", "regions", "localities", "neighbourhoods", "boroughs",
-    "population_ranks", "search_requests",
-)
-
 
 def _norm(v):
     if isinstance(v, float):
@@ -31,10 +26,8 @@ def _norm(v):
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        p = Path(folder) / f"{t}.parquet"
-        if p.exists():
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    for p in Path(folder).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {p.stem} AS SELECT * FROM read_parquet('{p}')")
     return con.execute(sql).fetchall()
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeloom.llm import exact_dedup
+from placeloom.llm import exact_dedup, packing
 from placeloom.sources.tables import read_table
 
 
@@ -14,3 +16,14 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     groups = exact_dedup.copy_groups(read_table(spark, folder, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept",
                          F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of 2,048 tokens, mixed by source."""
+    pieces = packing.pack(read_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def tokenizer(file: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)

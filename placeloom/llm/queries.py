@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeloom.llm import exact_dedup, packing
+from placeloom.llm import exact_dedup, packing, simhash
 from placeloom.sources.tables import read_table
 
 
@@ -18,6 +18,12 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
                          F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in four bits or fewer."""
+    groups = simhash.near_copies(read_table(spark, folder, "documents"), shingle=4, max_distance=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 2,048 tokens, mixed by source."""
     pieces = packing.pack(read_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))

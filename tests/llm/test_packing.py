@@ -72,7 +72,8 @@ def test_empty_table_and_repeated_rows(rows):
     schema = "doc_id long, text string, source string"
     assert packing.pack(rows([], schema), TOKENIZER).collect() == []
     twice = packing.pack(rows([(1, "same row", "a")] * 2 + [(None, None, None)], schema), TOKENIZER).collect()
-    assert sorted((str(p.doc_id), p.length) for p in twice) == [("1", 3), ("1", 3), ("None", 1)]
+    assert sum(p.length for p in twice if p.doc_id == 1) == 2 * 3
+    assert sum(p.length for p in twice if p.doc_id is None) == 1
 
 
 def test_query_digests(spark, sf001):

@@ -35,11 +35,12 @@ class ByteTokens:
         ranks = {bytes(letters[c] for c in token): i
                  for token, i in file["model"]["vocab"].items() if token not in special}
         self._fast = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self._plain = Tokenizer.from_str(definition)
-        self.size = self._plain.get_vocab_size()
+        self._definition = definition
+        self.size = 1 + max(*ranks.values(), *special.values())
 
     def encode(self, text: str) -> np.ndarray:
         try:
             return self._fast.encode_to_numpy(text, allowed_special="all")
         except ValueError:
-            return np.array(self._plain.encode(text, add_special_tokens=False).ids, np.uint32)
+            plain = Tokenizer.from_str(self._definition)
+            return np.array(plain.encode(text, add_special_tokens=False).ids, np.uint32)

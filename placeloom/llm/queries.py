@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeloom.llm import exact_dedup, packing, simhash
+from placeloom.llm import exact_dedup, packing, simhash, web_archive
+from placeloom.session import work_dir
 from placeloom.sources.tables import read_table
 
 
@@ -18,6 +19,18 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
                          F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC records, then report what the archive gives back.
+
+    The pages table has no fetch times, so the records carry the epoch.
+    """
+    archive = work_dir(spark, "web-archive")
+    web_archive.write_archive(read_table(spark, folder, "pages"), archive, "1970-01-01T00:00:00Z")
+    return web_archive.read_archive(spark, archive).select(
+        F.col("record_id").cast("long").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"), "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in four bits or fewer."""
     groups = simhash.near_copies(read_table(spark, folder, "documents"), shingle=4, max_distance=4)

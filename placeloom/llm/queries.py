@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeloom.llm import exact_dedup, packing, simhash, web_archive
+from placeloom.llm import exact_dedup, packing, piece_tokens, simhash, web_archive
 from placeloom.session import work_dir
 from placeloom.sources.tables import read_table
 
@@ -31,6 +31,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("digest").alias("payload_digest"), "record_type", F.col("refers_to").cast("long").alias("refers_to"))
 
 
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    model = tokenizer("piece_bpe_32k.model")
+    decoded = piece_tokens.decode(piece_tokens.encode(read_table(spark, folder, "documents"), model), model)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in four bits or fewer."""
     groups = simhash.near_copies(read_table(spark, folder, "documents"), shingle=4, max_distance=4)

@@ -6,7 +6,7 @@ work per distinct word and then gather whole documents with numpy.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from itertools import repeat
 
 import numpy as np
@@ -15,12 +15,12 @@ import numpy as np
 class WordCache:
     """Maps words to arrays of numbers that `compute` returns for new words.
 
-    compute(words) gives one sequence of numbers per word. After `limit`
-    words the cache starts afresh, which bounds its memory and changes no
-    result.
+    compute(words) gives the numbers of all words in one array, and how many
+    each word has. After `limit` words the cache starts afresh, which bounds
+    its memory and changes no result.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Sequence[Sequence]], dtype, limit: int = 300_000):
+    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], dtype, limit: int = 300_000):
         self._compute, self._dtype, self._limit = compute, dtype, limit
         self._clear()
 
@@ -30,15 +30,14 @@ class WordCache:
         self._ends = np.zeros(1 << 14, np.int64)  # of word i at i + 1
 
     def _add(self, words: list[str]) -> None:
-        found = self._compute(words)
+        found, lengths = self._compute(words)
         first = len(self._number)
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
         ends = self._ends[first] + np.cumsum(lengths)
         while len(self._ends) <= first + len(words):
             self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
         while len(self._flat) < ends[-1]:
             self._flat = np.concatenate([self._flat, np.empty_like(self._flat)])
-        self._flat[self._ends[first]:ends[-1]] = np.concatenate(found)
+        self._flat[self._ends[first]:ends[-1]] = found
         self._ends[first + 1:first + 1 + len(words)] = ends
         self._number.update(zip(words, range(first, first + len(words))))
 

@@ -1,5 +1,3 @@
-import hashlib
-
 import pytest
 
 
@@ -7,7 +5,3 @@ import pytest
 def rows(spark):
     """Make a DataFrame from rows and a schema text."""
     return lambda data, schema: spark.createDataFrame(data, schema)
-
-
-def sha256(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()

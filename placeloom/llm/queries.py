@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeloom.llm import exact_dedup, packing, piece_tokens, simhash, web_archive
+from placeloom.llm import exact_dedup, packing, piece_tokens, simhash, toxicity, web_archive
 from placeloom.session import work_dir
 from placeloom.sources.tables import read_table
 
+#: Documents of this score or more count as toxic.
+TOXIC = 0.3
+
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are copies of one another, and which of them stays."""
@@ -31,6 +34,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("digest").alias("payload_digest"), "record_type", F.col("refers_to").cast("long").alias("refers_to"))
 
 
+def held_out(key: str = "doc_id") -> Column:
+    """The quarter of the documents that classifiers never learn from."""
+    return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % 4 == 2
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learnt from the labels of those not held out."""
+    labels = read_table(spark, folder, "labels").where(~held_out())
+    scores = toxicity.score(read_table(spark, folder, "documents"), labels)
+    return scores.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= TOXIC).cast("int").alias("predicted"), "evidence")
+
+
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text they decode to."""
     model = tokenizer("piece_bpe_32k.model")

@@ -149,9 +149,11 @@ def words_of(text: str) -> list[str]:
     return [w[1:] for w in WORD.findall(" " + text)] if "" in words else words
 
 
-def encode(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", back: bool = False) -> DataFrame:
     """key and ids (binary, four little-endian bytes an id) of every whole text.
 
+    With `back`, the column `decoded` has the text that the ids decode to.
+
     The ids are those of the SentencePiece library with begin and end ids,
     without sampling. model: path of the model file. A null text is empty and
     has only these two ids. Other columns are not read.
@@ -160,17 +162,19 @@ def encode(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         m = pieces.value
-        cache = WordCache(m.encode_words, np.int32)
+        cache = WordCache(m.encode_words, np.int32, limit=200_000)
         for batch in batches:
             for part in (batch[i:i + 500] for i in range(0, len(batch), 500)):
                 words = [words_of(t) if t else [] for t in part.text]
                 flat, lengths = cache.lookup([w for doc in words for w in doc])
                 ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *map(len, words)])]
-                yield pd.DataFrame({"key": part.key, "ids": [
-                    np.concatenate([[m.begin], flat[a:b], [m.end]]).astype("<u4").tobytes() for a, b in pairwise(ends)]})
+                ids = [np.concatenate([[m.begin], flat[a:b], [m.end]]) for a, b in pairwise(ends)]
+                encoded = pd.DataFrame({"key": part.key, "ids": [i.astype("<u4").tobytes() for i in ids]})
+                yield encoded.assign(decoded=list(map(m.decode, ids))) if back else encoded
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInPandas(run, f"key {rows.schema['key'].dataType.simpleString()}, ids binary").withColumnRenamed("key", key)
+    columns = f"key {rows.schema['key'].dataType.simpleString()}, ids binary" + ", decoded string" * back
+    return rows.mapInPandas(run, columns).withColumnRenamed("key", key)
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:

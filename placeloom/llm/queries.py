@@ -49,8 +49,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text they decode to."""
-    model = tokenizer("piece_bpe_32k.model")
-    decoded = piece_tokens.decode(piece_tokens.encode(read_table(spark, folder, "documents"), model), model)
+    decoded = piece_tokens.encode(read_table(spark, folder, "documents"), tokenizer("piece_bpe_32k.model"), back=True)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

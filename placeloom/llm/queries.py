@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeloom.llm import exact_dedup, packing, piece_tokens, simhash, toxicity, web_archive
+from placeloom.llm import exact_dedup, language_crf, packing, piece_tokens, simhash, toxicity, web_archive
 from placeloom.session import work_dir
 from placeloom.sources.tables import read_table
 
@@ -47,6 +47,12 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
                          (F.col("score") >= TOXIC).cast("int").alias("predicted"), "evidence")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learnt from those not held out."""
+    found = language_crf.identify(read_table(spark, folder, "documents"), ~held_out())
+    return found.select("doc_id", held_out().alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text they decode to."""
     decoded = piece_tokens.encode(read_table(spark, folder, "documents"), tokenizer("piece_bpe_32k.model"), back=True)

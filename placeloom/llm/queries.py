@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeloom.llm import exact_dedup, language_crf, packing, piece_tokens, simhash, toxicity, web_archive
+from placeloom.llm import exact_dedup, exact_topk, language_crf, packing, piece_tokens, simhash, toxicity, web_archive
 from placeloom.session import work_dir
 from placeloom.sources.tables import read_table
 
@@ -34,6 +34,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("digest").alias("payload_digest"), "record_type", F.col("refers_to").cast("long").alias("refers_to"))
 
 
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector, over components in 64ths."""
+    vectors = read_table(spark, folder, "embeddings").where(
+        ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
+    vectors = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector"))
+    best = exact_topk.top_k(vectors, vectors.where("vec_id % 20 = 0").select("vec_id"), 20)
+    return best.withColumnRenamed("id", "vec_id")
+
+
 def held_out(key: str = "doc_id") -> Column:
     """The quarter of the documents that classifiers never learn from."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % 4 == 2

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeloom.llm import exact_dedup, exact_topk, language_crf, packing, piece_tokens, simhash, toxicity, web_archive
+from placeloom.llm import exact_dedup, exact_topk, language_crf, licence_scan, packing, piece_tokens, simhash, toxicity, web_archive
 from placeloom.session import work_dir
 from placeloom.sources.tables import read_table
 
@@ -34,6 +34,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("digest").alias("payload_digest"), "record_type", F.col("refers_to").cast("long").alias("refers_to"))
 
 
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, with the part of its template that it covers."""
+    return licence_scan.scan(read_table(spark, folder, "documents"))
+
+
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches of every twentieth vector, over components in 64ths."""
     vectors = read_table(spark, folder, "embeddings").where(

@@ -274,22 +274,17 @@ def descendant_counts(spark: SparkSession, folder: str) -> DataFrame:
 # Validation, revisions and exports ------------------------------------------
 
 def raw_layer_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Split raw rows into validated and quarantined tables; return the
+    """Split raw rows into validated and quarantined partitions; return the
     quarantined (layer, id, reason) rows read back."""
-    g = read_gazetteer(spark, folder)
     out = work_dir(spark, "validation")
-    quality.write_validated(g, f"{out}/validated", f"{out}/quarantine")
-    return quality.validation_failures(spark.read.parquet(f"{out}/quarantine"))
+    quality.write_validated(read_gazetteer(spark, folder), out)
+    return quality.validation_failures(spark.read.parquet(out).where("not valid"))
 
 
 def place_revision_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all raw layer rows into a current-places table; re-applying the
-    same rows leaves it unchanged."""
-    g = read_gazetteer(spark, folder)
-    rows = audit.all_layer_rows(g)
-    table = work_dir(spark, "current-places")
-    jobs.merge_latest_revisions(spark, table, rows)
-    return jobs.merge_latest_revisions(spark, table, rows)
+    """Merge all raw layer rows into a current-places table."""
+    rows = audit.all_layer_rows(read_gazetteer(spark, folder))
+    return jobs.merge_latest_revisions(spark, work_dir(spark, "current-places"), rows)
 
 
 def places_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,7 +292,6 @@ def places_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
     table = work_dir(spark, "places-by-layer")
     docs = places.documents(read_gazetteer(spark, folder))
     jobs.export_partitioned(docs, table)
-    jobs.export_partitioned(docs, table)
     return jobs.read_partitioned(spark, table)
 
 

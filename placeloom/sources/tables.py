@@ -6,10 +6,11 @@ and filter pushdown down to the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeloom.model import LAYER_TABLES, RANK_TABLE, RAW_COLUMNS, RAW_SCHEMA, REQUEST_TABLE
+from placeloom.model import LAYER_TABLES, RANK_TABLE, RAW_COLUMNS, RAW_SCHEMA
 from placeloom.sources.csv import read_csv_text
 
 
@@ -117,6 +118,12 @@ def read_gazetteer(spark: SparkSession, folder: str, fmt: str = "parquet") -> Ga
     return Gazetteer(spark, folder, fmt)
 
 
-def read_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Search requests, one row per request id (repeated deliveries are copies)."""
-    return read_table(spark, folder, REQUEST_TABLE).dropDuplicates(["request_id"])
+def read_earlier(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table that earlier runs may have written, empty if they have
+    not. Any other fault is raised: an unreadable table is not an empty one."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

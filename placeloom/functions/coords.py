@@ -56,35 +56,6 @@ def origin() -> Column:
     return point(F.lit(0.0), F.lit(0.0))
 
 
-def document_point() -> Column:
-    """Point of a place document, chosen as a pair.
-
-    The label pair if both values are present, else the geometry pair if both
-    are, else 0, 0. A chosen pair that does not parse gives 0, 0 with no
-    fallback to the other pair; a present 0, 0 label wins.
-    """
-    lbl = point(parse_number(LABEL_PAIR[0]), parse_number(LABEL_PAIR[1]))
-    geo = point(parse_number(GEOMETRY_PAIR[0]), parse_number(GEOMETRY_PAIR[1]))
-    return (
-        F.when(pair_present(LABEL_PAIR) & pair_parses(LABEL_PAIR), lbl)
-        .when(pair_present(LABEL_PAIR), origin())
-        .when(pair_present(GEOMETRY_PAIR) & pair_parses(GEOMETRY_PAIR), geo)
-        .otherwise(origin())
-    )
-
-
-def clean_point() -> Column:
-    """Point for search: a usable label pair (present, parses, not both 0),
-    else a usable geometry pair (present, parses), else null."""
-    lat_l, lon_l = parse_number(LABEL_PAIR[0]), parse_number(LABEL_PAIR[1])
-    lbl_ok = pair_present(LABEL_PAIR) & pair_parses(LABEL_PAIR) & ~((lat_l == 0) & (lon_l == 0))
-    geo_ok = pair_present(GEOMETRY_PAIR) & pair_parses(GEOMETRY_PAIR)
-    return (
-        F.when(lbl_ok, point(lat_l, lon_l))
-        .when(geo_ok, point(parse_number(GEOMETRY_PAIR[0]), parse_number(GEOMETRY_PAIR[1])))
-    )
-
-
 def geometry_point() -> Column:
     """Geometry pair alone: two parsed numbers, else 0, 0."""
     lat, lon = parse_number(GEOMETRY_PAIR[0]), parse_number(GEOMETRY_PAIR[1])

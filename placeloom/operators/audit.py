@@ -37,27 +37,25 @@ def kept_locality_ids(g: Gazetteer) -> DataFrame:
     )
 
 
-def _kept_ids(g: Gazetteer, layer: str) -> DataFrame:
-    if layer in ("region", "locality"):
-        raw = g.layer(layer).select("id", "country_id")
-        kept = raw.join(_country_ids(g), raw.country_id == F.col("c_id"), "left_semi")
-    elif layer in ("neighbourhood", "borough"):
-        raw = g.layer(layer).select("id", "locality_id")
-        kept = raw.join(kept_locality_ids(g), raw.locality_id == F.col("kept_id"), "left_semi")
-    else:
-        raise ValueError(f"no join drops rows of layer {layer}")
-    return kept.select(F.col("id").alias("k_id")).where(F.col("k_id").isNotNull())
-
-
 def dropped_rows(g: Gazetteer, layer: str) -> DataFrame:
     """Raw rows (all 26 columns, repeats kept) whose id yields no document.
 
     A null id never matches, so it is always listed; if any row of an id is
-    kept, no row of that id is listed.
+    kept, no row of that id is listed. Only rows whose own key fails, or whose
+    id is null, can be listed; these few are compared with the kept ids.
     """
+    if layer in ("region", "locality"):
+        key, known = "country_id", _country_ids(g).select(F.col("c_id").alias("known"))
+    elif layer in ("neighbourhood", "borough"):
+        key, known = "locality_id", kept_locality_ids(g).select(F.col("kept_id").alias("known")).distinct()
+    else:
+        raise ValueError(f"no join drops rows of layer {layer}")
     raw = g.layer(layer).select(*RAW_COLUMNS)
-    kept = _kept_ids(g, layer)
-    return raw.join(kept, raw.id == F.col("k_id"), "left_anti")
+    failing = raw.join(known, raw[key] == F.col("known"), "left_anti").unionByName(
+        raw.where(F.col("id").isNull()).join(known, raw[key] == F.col("known"), "left_semi"))
+    kept = g.layer(layer).select(F.col("id").alias("k_id"), F.col(key).alias("k_key"))
+    kept = kept.join(known, F.col("k_key") == F.col("known"), "left_semi")
+    return failing.join(kept, failing.id == F.col("k_id"), "left_anti")
 
 
 def dropped_preview(g: Gazetteer, layer: str = "locality", limit: int = 1000) -> DataFrame:

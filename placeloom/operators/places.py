@@ -105,34 +105,42 @@ def layer_rows(g: Gazetteer, layer: str, loc_anc: DataFrame | None = None) -> Da
             F.col("r_name").alias("p_region"),
             F.col("name").alias("p_locality"),
         )
-    if layer in ("neighbourhood", "borough"):
-        below = g.layer(layer).select("id", "name", *_COORDS, "locality_id")
-        anc = loc_anc.select(
-            F.col("id").alias("l_id"),
-            F.col("name").alias("l_name"),
-            "c_id", "c_name", "c_iso", "r_name",
-        )
-        j = below.join(anc, below.locality_id == F.col("l_id"), "inner")
-        return j.select(
-            *_own(j),
-            F.col("l_id").alias("parent_id"),
-            F.lit(layer).alias("layer"),
-            F.col("c_id").alias("p_country_id"),
-            F.col("c_name").alias("p_country"),
-            F.col("c_iso").alias("p_country_a"),
-            F.col("r_name").alias("p_region"),
-            F.col("l_name").alias("p_locality"),
-        )
-    raise ValueError(f"not a document layer: {layer}")
+    raise ValueError(f"not a document layer above localities' parts: {layer}")
+
+
+def rows_below_localities(g: Gazetteer, layers: list[str], loc_anc: DataFrame) -> DataFrame:
+    """Rows of neighbourhoods and boroughs, joined to their ancestors together."""
+    below = None
+    for layer in layers:
+        part = g.layer(layer).select("id", "name", *_COORDS, "locality_id", F.lit(layer).alias("layer"))
+        below = part if below is None else below.unionByName(part)
+    anc = loc_anc.select(
+        F.col("id").alias("l_id"),
+        F.col("name").alias("l_name"),
+        "c_id", "c_name", "c_iso", "r_name",
+    )
+    j = below.join(anc, below.locality_id == F.col("l_id"), "inner")
+    return j.select(
+        *_own(j),
+        F.col("l_id").alias("parent_id"),
+        "layer",
+        F.col("c_id").alias("p_country_id"),
+        F.col("c_name").alias("p_country"),
+        F.col("c_iso").alias("p_country_a"),
+        F.col("r_name").alias("p_region"),
+        F.col("l_name").alias("p_locality"),
+    )
 
 
 def place_rows(g: Gazetteer, layers: Iterable[str] = DOCUMENT_LAYERS) -> DataFrame:
-    """Union of the intermediate rows of several layers (localities joined once)."""
+    """Union of the intermediate rows of several layers. Neighbourhoods and
+    boroughs share one join with the localities."""
     layers = list(layers)
-    loc_anc = None
-    if any(l in ("locality", "neighbourhood", "borough") for l in layers):
-        loc_anc = localities_with_ancestors(g)
-    parts = [layer_rows(g, l, loc_anc) for l in layers]
+    below = [l for l in layers if l in ("neighbourhood", "borough")]
+    loc_anc = localities_with_ancestors(g) if below or "locality" in layers else None
+    parts = [layer_rows(g, l, loc_anc) for l in layers if l not in below]
+    if below:
+        parts.append(rows_below_localities(g, below, loc_anc))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -198,11 +206,3 @@ def nest(docs: DataFrame) -> DataFrame:
     return docs.withColumn(
         "lat_lon", F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon"))
     ).select(*NESTED_DOC_COLUMNS)
-
-
-def flatten(nested: DataFrame) -> DataFrame:
-    """Inverse of nest: lat_lon back into lat and lon."""
-    return nested.select(
-        "id", "name", F.col("lat_lon.lat").alias("lat"), F.col("lat_lon.lon").alias("lon"),
-        *[c for c in NESTED_DOC_COLUMNS if c not in ("id", "name", "lat_lon")],
-    ).select(*DOC_COLUMNS)

@@ -16,10 +16,14 @@ from placeloom.sources.tables import Gazetteer
 def duplicate_ids(g: Gazetteer) -> DataFrame:
     """Ids held by two or more raw rows across the six layers.
 
-    Rows are first collapsed to distinct rows with a multiplicity (map-side
-    combined), so exact copies are counted without comparing rows pairwise.
+    Ids are counted first. Only rows of repeated ids are then compared whole:
+    collapsed to distinct rows with a multiplicity, so that exact copies are
+    counted without comparing rows pairwise.
     """
     rows = all_layer_rows(g).where(F.col("id").isNotNull())
+    repeated = all_layer_rows(g, ["id"]).where(F.col("id").isNotNull()).groupBy(F.col("id").alias("r_id")).agg(
+        F.count(F.lit(1)).alias("n")).where("n > 1")
+    rows = rows.join(repeated, rows.id == F.col("r_id"), "left_semi")
     distinct_rows = rows.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return (
         distinct_rows.groupBy("id")
@@ -159,11 +163,10 @@ def revision_changes(g: Gazetteer) -> DataFrame:
     agg = (
         rows.groupBy("placetype", "id")
         .agg(
-            F.countDistinct("lastmodified").alias("revisions"),
             F.max_by(val, F.struct(-F.col("lastmodified"), F.col("file_hash"))).alias("first"),
             F.max_by(val, F.struct(F.col("lastmodified"), F.col("file_hash"))).alias("last"),
         )
-        .where(F.col("revisions") >= 2)
+        .where(F.col("first.lm") < F.col("last.lm"))
     )
 
     def changed(*names):
@@ -253,25 +256,9 @@ def validation_failures(checked: DataFrame) -> DataFrame:
     )
 
 
-def write_validated(g: Gazetteer, validated_path: str, quarantine_path: str) -> None:
-    """Split raw rows into a validated table (no reason) and a quarantine
-    table (rows with their reasons), both Parquet, partitioned by layer.
-
-    The checks are computed once and materialized in the quarantine folder
-    pass; rows flow to exactly one of the two outputs.
-    """
-    checked = validation_reasons(g)
-    (
-        checked.where(F.size("reasons") == 0)
-        .drop("reasons")
-        .write.mode("overwrite")
-        .partitionBy("table_layer")
-        .parquet(validated_path)
-    )
-    (
-        checked.where(F.size("reasons") > 0)
-        .write.mode("overwrite")
-        .partitionBy("table_layer")
-        .parquet(quarantine_path)
-    )
-
+def write_validated(g: Gazetteer, folder: str) -> None:
+    """Write all raw rows with the reasons they fail, once, as Parquet in the
+    partitions valid=true (no reason) and valid=false (quarantine), each split
+    by layer."""
+    checked = validation_reasons(g).withColumn("valid", F.size("reasons") == 0)
+    checked.write.mode("overwrite").partitionBy("valid", "table_layer").parquet(folder)

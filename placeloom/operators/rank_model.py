@@ -61,11 +61,12 @@ def rank_pipeline(seed: int = 7) -> Pipeline:
 
 
 def impute_ranks(g: Gazetteer, seed: int = 7) -> DataFrame:
-    """Predicted rank (0..18) for every document place without a known rank."""
+    """Predicted rank for every document place without a known rank. A forest
+    averages known ranks, so predictions stay within their range."""
     feats = place_features(g)
     model = rank_pipeline(seed).fit(feats.where(F.col("rank").isNotNull()))
     pred = model.transform(feats.where(F.col("rank").isNull()))
     return pred.select(
         "id", "layer",
-        F.least(F.greatest(F.round("prediction"), F.lit(0.0)), F.lit(18.0)).cast("int").alias("population_rank"),
+        F.round("prediction").cast("int").alias("population_rank"),
     )

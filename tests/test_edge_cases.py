@@ -4,7 +4,7 @@ are made up for the tests."""
 import pytest
 from pyspark.sql import functions as F
 
-from placeloom.functions.coords import clean_point, document_point
+from placeloom.functions.coords import point_from_parts, point_parts
 from placeloom.functions.text import prefixes, words
 from placeloom.operators import spatial
 from placeloom.plans import catalog
@@ -28,22 +28,22 @@ POINT_CASES = [
 ]
 
 
+COORDS = "lbl_latitude string, lbl_longitude string, geom_latitude string, geom_longitude string"
+
+
+def _points(spark, rows, clean):
+    lat, lon = point_from_parts(clean)
+    df = spark.createDataFrame(rows, COORDS)
+    return [(r.lat, r.lon) for r in df.select("*", *point_parts()).select(lat.alias("lat"), lon.alias("lon")).collect()]
+
+
 def test_document_point_rule(spark):
-    rows = [(i, *c[:4]) for i, c in enumerate(POINT_CASES)]
-    df = spark.createDataFrame(
-        rows, "i int, lbl_latitude string, lbl_longitude string, geom_latitude string, geom_longitude string"
-    )
-    got = {r.i: (r.p.lat, r.p.lon) for r in df.select("i", document_point().alias("p")).collect()}
-    assert got == {i: c[4] for i, c in enumerate(POINT_CASES)}
+    assert _points(spark, [c[:4] for c in POINT_CASES], clean=False) == [c[4] for c in POINT_CASES]
 
 
 def test_clean_point_skips_zero_and_bad_labels(spark):
-    df = spark.createDataFrame(
-        [("0", "0", "3", "4"), ("bad", "1", "3", "4"), ("", "", "", ""), ("1", "2", "3", "4")],
-        "lbl_latitude string, lbl_longitude string, geom_latitude string, geom_longitude string",
-    )
-    got = [None if r.p is None else (r.p.lat, r.p.lon) for r in df.select(clean_point().alias("p")).collect()]
-    assert got == [(3.0, 4.0), (3.0, 4.0), None, (1.0, 2.0)]
+    rows = [("0", "0", "3", "4"), ("bad", "1", "3", "4"), ("", "", "", ""), ("1", "2", "3", "4")]
+    assert _points(spark, rows, clean=True) == [(3.0, 4.0), (3.0, 4.0), (None, None), (1.0, 2.0)]
 
 
 def test_words_and_prefixes(spark):

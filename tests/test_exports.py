@@ -43,11 +43,10 @@ def test_validation_splits_every_row_once(spark, odd, scratch):
     from placeloom.operators import audit, quality
 
     g = read_gazetteer(spark, odd)
-    quality.write_validated(g, f"{scratch}/ok", f"{scratch}/bad")
-    ok = spark.read.parquet(f"{scratch}/ok").count()
-    bad = spark.read.parquet(f"{scratch}/bad")
-    assert ok + bad.count() == audit.all_layer_rows(g).count()
-    assert bad.where(F.size("reasons") == 0).isEmpty()
+    quality.write_validated(g, f"{scratch}/checked")
+    checked = spark.read.parquet(f"{scratch}/checked")
+    assert checked.count() == audit.all_layer_rows(g).count()
+    assert checked.where(F.col("valid") != (F.size("reasons") == 0)).isEmpty()
 
 
 def test_ancestor_closure_has_no_self_links(spark, odd):

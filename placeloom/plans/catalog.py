@@ -8,9 +8,12 @@ DataFrame. They are thin: the work lives in placeloom.operators.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placeloom.model import REQUEST_TABLE
-from placeloom.operators import audit, geo_checks, hierarchy, places, quality, rank_model, search, sketches
+from placeloom.operators import (
+    audit, geo_checks, hierarchy, index_updates, places, quality, rank_model, search, sketches, tiles,
+)
 from placeloom.plans import jobs
 from placeloom.session import work_dir
 from placeloom.sources.tables import read_gazetteer, read_table
@@ -325,3 +328,55 @@ def layer_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "country-csv")
     jobs.write_layer_csv(country_places(spark, folder), out, mode="append")
     return jobs.read_layer_csv(spark, out)
+
+
+def search_document_sinks(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested documents written as gzipped JSON lines and as ORC, both read back."""
+    docs = places.documents(read_gazetteer(spark, folder))
+    read = []
+    for fmt, compression in (("json", "gzip"), ("orc", "zlib")):
+        target = work_dir(spark, f"search-{fmt}")
+        jobs.export_search_documents(docs, target, fmt, options={"compression": compression})
+        read.append(jobs.read_search_documents(spark, target, fmt).select(F.lit(fmt).alias("sink"), "*"))
+    return read[0].unionByName(read[1])
+
+
+# Index updates ---------------------------------------------------------------
+
+#: The last revision that the previous index release knew.
+LAST_RELEASE = 1_690_000_000
+
+
+def incremental_place_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The index of the last release, stored, then brought up to date."""
+    g = read_gazetteer(spark, folder)
+    stored = work_dir(spark, "released-index")
+    places.documents(index_updates.current(g, LAST_RELEASE)).write.parquet(stored)
+    return index_updates.updated_index(spark.read.parquet(stored), g, LAST_RELEASE)
+
+
+def index_release_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that the revisions since the last release add, remove or change."""
+    return index_updates.release_diff(read_gazetteer(spark, folder), LAST_RELEASE)
+
+
+def successor_redirects(spark: SparkSession, folder: str) -> DataFrame:
+    """The places that finally replace every superseded id."""
+    return hierarchy.successor_redirects(read_gazetteer(spark, folder))
+
+
+def any_field_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """In which fields of which documents the typed texts stand as whole values."""
+    return search.any_field_lookup(read_table(spark, folder, REQUEST_TABLE), places.documents(read_gazetteer(spark, folder)))
+
+
+def unanswered_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed texts that autocomplete leaves without an answer."""
+    return search.unanswered_queries(read_table(spark, folder, REQUEST_TABLE), _clean(spark, folder))
+
+
+def map_label_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten places to label on every map tile, stored by zoom level."""
+    stored = work_dir(spark, "label-tiles")
+    tiles.label_tiles(_clean(spark, folder)).write.partitionBy("zoom").parquet(stored)
+    return spark.read.parquet(stored).select("zoom", "x", "y", "position", "id", "layer", "name", "population_rank")

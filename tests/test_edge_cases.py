@@ -158,3 +158,20 @@ def test_nearest_without_radius(spark):
     c = spark.createDataFrame([(5, -10.0, -160.0), (6, float("nan"), 20.0)], "id int, c_lat double, c_lon double")
     assert [(r.qid, r.id) for r in spatial.nearest(q, c, "qid", ["id"]).collect()] == [(1, 5)]
     assert spatial.nearest(q, c.limit(0), "qid", ["id"]).collect() == []
+
+
+def test_autocomplete_by_country_words_only(spark):
+    from placeloom.operators.search import autocomplete
+
+    # Made-up places: every label names its country, whose words are frequent and long.
+    docs = spark.createDataFrame([(i, "locality", f"Mill{i}, United Islands", i % 7) for i in range(60)],
+                                 "id long, layer string, label string, population_rank int")
+    requests = spark.createDataFrame(
+        [(1, "united islands", None), (2, "ISL unit mill5", None), (3, "united nowhere", None), (4, "united", "region")],
+        "request_id long, query_text string, layer string")
+    got = {}
+    for r in autocomplete(requests, docs).collect():
+        got.setdefault(r.request_id, {})[r.position] = r.id
+    best = sorted(range(60), key=lambda i: (-(i % 7), i))
+    assert got == {1: dict(enumerate(best[:10], 1)),
+                   2: dict(enumerate([i for i in best if str(i)[0] == "5"][:10], 1))}

@@ -53,3 +53,21 @@ def test_ancestor_closure_has_no_self_links(spark, odd):
     closure = catalog.ancestor_closure(spark, odd)
     assert closure.where("id = ancestor_id").isEmpty()
     assert closure.groupBy("id", "ancestor_id").count().where("count > 1").isEmpty()
+
+
+def test_resumed_index_ignores_and_rewrites_a_half_written_layer(spark, sf001, scratch):
+    from placeloom.model import DOCUMENT_LAYERS
+    from placeloom.sources.csv import write_csv
+
+    for table in ("continents", "countries", "regions", "localities", "neighbourhoods", "boroughs", "population_ranks"):
+        write_csv(spark.read.parquet(f"{sf001}/{table}.parquet"), f"{scratch}/in/{table}.csv")
+    out = f"{scratch}/out"
+    assert jobs.read_place_index(spark, out).count() == 0
+    assert jobs.place_index_resume(spark, f"{scratch}/in", out, layers=("country",)) == ["country"]
+    regions = catalog.region_places(spark, sf001)
+    jobs.write_layer_csv(regions.limit(3), jobs.layer_folder(out, "region"))  # a run that stopped inside the layer
+    assert {r.layer for r in jobs.read_place_index(spark, out).select("layer").distinct().collect()} == {"country"}
+    assert jobs.place_index_resume(spark, f"{scratch}/in", out) == list(DOCUMENT_LAYERS[1:])
+    assert jobs.place_index_resume(spark, f"{scratch}/in", out) == []
+    want = _blank_to_null(catalog.all_places(spark, sf001).collect())
+    assert multiset(_blank_to_null(jobs.read_place_index(spark, out).collect())) == multiset(want)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from placeloom.functions.coords import point_from_parts, point_parts
 from placeloom.functions.labels import clean_label, export_label
-from placeloom.model import DOC_COLUMNS, DOCUMENT_LAYERS, NESTED_DOC_COLUMNS
+from placeloom.model import DOCUMENT_LAYERS, NESTED_DOC_COLUMNS
 from placeloom.sources.tables import Gazetteer
 
 _COORDS = ("lbl_latitude", "lbl_longitude", "geom_latitude", "geom_longitude")
@@ -105,7 +105,7 @@ def layer_rows(g: Gazetteer, layer: str, loc_anc: DataFrame | None = None) -> Da
             F.col("r_name").alias("p_region"),
             F.col("name").alias("p_locality"),
         )
-    raise ValueError(f"not a document layer above localities' parts: {layer}")
+    raise ValueError(f"not a country, region or locality layer: {layer}")
 
 
 def rows_below_localities(g: Gazetteer, layers: list[str], loc_anc: DataFrame) -> DataFrame:

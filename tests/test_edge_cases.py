@@ -1,7 +1,6 @@
 """Hand-made rows for the rules that are easy to get wrong. All rows here
 are made up for the tests."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from placeloom.functions.coords import point_from_parts, point_parts

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placeloom.llm.parts import in_parts
 from placeloom.llm.stored import stored
 from placeloom.llm.word_cache import WordCache
 
@@ -36,20 +37,26 @@ def words_of(text: str | None) -> list[str]:
 
 def ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the 1- to 4-grams of all words, blank-framed, and where each word's begin."""
+    parts = [_ngrams(words[i:i + 10_000]) for i in range(0, len(words), 10_000)]
+    sizes = np.concatenate([s for _, s in parts])
+    return np.concatenate([b for b, _ in parts]), np.cumsum(sizes) - sizes
+
+
+def _ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The same for some of the words, with each word's number of n-grams."""
     letters = np.frombuffer(f" {'  '.join(words)} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
     sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    word = np.repeat(np.arange(len(words)), sizes)
+    word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
     left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(letters))  # letters from here to the word's end
     key, buckets, owner = np.zeros(len(letters), np.uint64), [], []
     for n in range(1, LONGEST + 1):
         key = key * np.uint64(0x9E3779B97F4A7C15) + np.append(letters[n - 1:], np.zeros(n - 1, np.uint64)) + np.uint64(n)
         whole = left >= n
         mixed = key[whole] * np.uint64(0xC2B2AE3D27D4EB4F)
-        buckets.append((mixed >> np.uint64(46)).astype(np.int64))
+        buckets.append((mixed >> np.uint64(46)).astype(np.int32))
         owner.append(word[whole])
     owner = np.concatenate(owner)
-    order = np.argsort(owner, kind="stable")
-    return np.concatenate(buckets)[order], np.searchsorted(owner[order], np.arange(len(words)))
+    return np.concatenate(buckets)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
 
 
 def chain(potentials: np.ndarray, moves: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +137,7 @@ class LanguageModel:
         at = np.fromiter(map(number.get, words), np.int64, len(words))
         buckets, starts = ngrams(distinct)
         listed, k = self._listed(distinct), len(self.languages)
-        owner = np.repeat(np.arange(len(distinct)), np.diff(starts, append=len(buckets)))
+        owner = np.repeat(np.arange(len(distinct), dtype=np.int32), np.diff(starts, append=len(buckets)))
         gold = np.eye(k)[spoken]
         inner = ~first[1:]
         seen = gold[:-1][inner].T @ gold[1:][inner]
@@ -214,22 +221,21 @@ def identify(docs: DataFrame, learn_from=None, key: str = "doc_id", text: str =
         model = shared.value
         k = len(model.languages)
         cache = WordCache(model.emissions, np.float64, limit=200_000)
-        for batch in batches:
-            for part in (batch[i:i + 500] for i in range(0, len(batch), 500)):
-                words = [words_of(t) if k else [] for t in part.text]
-                sizes = np.fromiter(map(len, words), np.int64, len(words))
-                spoken = np.zeros((len(words), k))
-                if sizes.any():
-                    weights, _ = cache.lookup([w for doc in words for w in doc])
-                    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-                    first = np.zeros(sizes.sum(), bool)
-                    first[starts] = True
-                    spoken[sizes > 0] = np.add.reduceat(model.marginals(weights.reshape(-1, k), first), starts)
-                best = spoken.argmax(1) if k else sizes
-                yield pd.DataFrame({
-                    "doc": part.doc, "language": [model.languages[b] if n else UNKNOWN for b, n in zip(best, sizes, strict=True)],
-                    "score": [min(1.0, s[b] / n) if n else 0.0 for s, b, n in zip(spoken, best, sizes, strict=True)],
-                    "words": [dict(zip(model.languages, s.tolist(), strict=True)) for s in spoken]})
+        for part in in_parts(batches):
+            words = [words_of(t) if k else [] for t in part.text]
+            sizes = np.fromiter(map(len, words), np.int64, len(words))
+            spoken = np.zeros((len(words), k))
+            if sizes.any():
+                weights, _ = cache.lookup([w for doc in words for w in doc])
+                starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+                first = np.zeros(sizes.sum(), bool)
+                first[starts] = True
+                spoken[sizes > 0] = np.add.reduceat(model.marginals(weights.reshape(-1, k), first), starts)
+            best = spoken.argmax(1) if k else sizes
+            yield pd.DataFrame({
+                "doc": part.doc, "language": [model.languages[b] if n else UNKNOWN for b, n in zip(best, sizes, strict=True)],
+                "score": [min(1.0, s[b] / n) if n else 0.0 for s, b, n in zip(spoken, best, sizes, strict=True)],
+                "words": [dict(zip(model.languages, s.tolist(), strict=True)) for s in spoken]})
 
     rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     kind = rows.schema["doc"].dataType.simpleString()

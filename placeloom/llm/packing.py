@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeloom.llm.byte_tokens import ByteTokens
+from placeloom.llm.parts import in_parts
 from placeloom.llm.stored import stored
 
 #: Running totals are taken in this many chunks, whose own totals are few.
@@ -38,9 +39,9 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, key: str, text: str,
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = ByteTokens(definition.value)
         width = id_type(tokens.size)
-        for batch in batches:
-            ids = [np.append(tokens.encode(t or ""), end_id).astype(width) for t in batch.pop("text")]
-            yield batch.assign(ids=[i.tobytes() for i in ids], width=np.dtype(width).itemsize,
+        for batch in in_parts(batches):
+            ids = [np.append(tokens.encode(t or ""), end_id).astype(width) for t in batch.text]
+            yield batch[["doc", "source"]].assign(ids=[i.tobytes() for i in ids], width=np.dtype(width).itemsize,
                                doc_tokens=[len(i) for i in ids])
 
     rows = docs.select(F.col(key).alias("doc"), F.col(source).alias("source"), F.col(text).alias("text"))
@@ -130,7 +131,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, w
                          F.col("row") == F.col("at_row"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             pieces = []
             for doc, src, ids, width, begin in zip(batch.doc, batch.source, batch.ids, batch.width,
                                                    batch.stream_start, strict=True):

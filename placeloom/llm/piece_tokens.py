@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_file
 
+from placeloom.llm.parts import in_parts
 from placeloom.llm.word_cache import WordCache
 
 BLANK = "▁"
@@ -163,14 +164,13 @@ def encode(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text",
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         m = pieces.value
         cache = WordCache(m.encode_words, np.int32, limit=200_000)
-        for batch in batches:
-            for part in (batch[i:i + 500] for i in range(0, len(batch), 500)):
-                words = [words_of(t) if t else [] for t in part.text]
-                flat, lengths = cache.lookup([w for doc in words for w in doc])
-                ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *map(len, words)])]
-                ids = [np.concatenate([[m.begin], flat[a:b], [m.end]]) for a, b in pairwise(ends)]
-                encoded = pd.DataFrame({"key": part.key, "ids": [i.astype("<u4").tobytes() for i in ids]})
-                yield encoded.assign(decoded=list(map(m.decode, ids))) if back else encoded
+        for part in in_parts(batches):
+            words = [words_of(t) if t else [] for t in part.text]
+            flat, lengths = cache.lookup([w for doc in words for w in doc])
+            ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *map(len, words)])]
+            ids = [np.concatenate([[m.begin], flat[a:b], [m.end]]) for a, b in pairwise(ends)]
+            encoded = pd.DataFrame({"key": part.key, "ids": [i.astype("<u4").tobytes() for i in ids]})
+            yield encoded.assign(decoded=list(map(m.decode, ids))) if back else encoded
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     columns = f"key {rows.schema['key'].dataType.simpleString()}, ids binary" + ", decoded string" * back
@@ -182,7 +182,7 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     pieces = _shared(encoded, model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             yield batch.assign(decoded=[pieces.value.decode(np.frombuffer(i, "<u4").astype(np.int64)) for i in batch.ids])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from placeloom.llm.parts import in_parts
 from placeloom.llm.stored import stored
 
 #: A term's length in letters.
@@ -43,7 +44,7 @@ def example_terms(text: str) -> tuple[int, list[str]]:
 def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """The terms that (doc, text, toxic) examples tie most to toxicity."""
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [example_terms(t or "") for t in batch.text]
             yield pd.DataFrame({"doc": batch.doc.astype(str), "toxic": batch.toxic, "mark": [m for m, _ in found],
                                 "terms": [t for _, t in found]})
@@ -74,7 +75,7 @@ def term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
         for i, term in enumerate(terms):
             finder.add_word(term, (i, len(term)))
         finder.make_automaton()
-        for batch in batches:
+        for batch in in_parts(batches):
             found = []
             for text in batch.text:
                 text = (text or "").lower()

@@ -32,7 +32,8 @@ LISTED = 3
 
 
 def words_of(text: str | None) -> list[str]:
-    return LETTERS.findall((text or "").lower())
+    """The words of a text, none if it has no letter (½ and ² look like words otherwise)."""
+    return LETTERS.findall(text.lower()) if text and any(map(str.isalpha, text)) else []
 
 
 def ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:

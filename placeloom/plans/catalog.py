@@ -159,6 +159,13 @@ def superseded_places(spark: SparkSession, folder: str) -> DataFrame:
 
 # Search --------------------------------------------------------------------
 
+def _index(docs: DataFrame, *columns: str) -> DataFrame:
+    """The columns of documents that a search reads more than once, stored."""
+    spark, path = docs.sparkSession, work_dir(docs.sparkSession, "search-columns")
+    docs.select(*columns).distinct().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return places.documents(read_gazetteer(spark, folder), clean=True)
 
@@ -185,7 +192,8 @@ def prefix_topk_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 def autocomplete_search(spark: SparkSession, folder: str) -> DataFrame:
     """Ten best label matches for every search request."""
-    return search.autocomplete(read_table(spark, folder, REQUEST_TABLE), _clean(spark, folder))
+    docs = _index(_clean(spark, folder), "id", "layer", "label", "population_rank")
+    return search.autocomplete(read_table(spark, folder, REQUEST_TABLE), docs)
 
 
 def autocomplete_within_box(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,13 +222,13 @@ def geo_bbox_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def geo_distance_search(spark: SparkSession, folder: str) -> DataFrame:
     """Ten nearest documents within every request's radius."""
-    docs = places.documents(read_gazetteer(spark, folder))
+    docs = _index(places.documents(read_gazetteer(spark, folder)), "id", "layer", "lat", "lon")
     return search.geo_distance_search(read_table(spark, folder, REQUEST_TABLE), docs)
 
 
 def reverse_geocode(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest locality for every request with a point."""
-    docs = places.documents(read_gazetteer(spark, folder), ["locality"])
+    docs = _index(places.documents(read_gazetteer(spark, folder), ["locality"]), "id", "name", "lat", "lon")
     return search.reverse_geocode(read_table(spark, folder, REQUEST_TABLE), docs)
 
 

@@ -4,13 +4,14 @@ Toxic documents go first, then those in no known language, exact copies and
 near copies; what is left is packed. Every stage reads what the one before it
 wrote. All but the last return the columns of their input.
 
-Rows are judged by doc_id. Rows that share one (or have none) stand and fall
-together, except that an exactly repeated document is reduced to one row.
+Every row is judged by itself, whether its doc_id is repeated, missing or
+unique. Of equal texts the one with the largest doc_id stays, of near copies the
+one with the smallest; rows without a doc_id stay only if none of them has one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.llm import exact_dedup, language_crf, packing, simhash, toxicity
@@ -19,39 +20,54 @@ from placeloom.llm.stored import stored
 from placeloom.sources.tables import read_table
 
 
-def without(docs: DataFrame, rejected: DataFrame, how: str = "left_anti") -> DataFrame:
-    """The documents whose doc_id is not in `rejected`."""
-    gone = stored(rejected.select(F.col("doc_id").alias("gone")).distinct(), "rejected-documents")
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), how)
+ROW = "row_key"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a key of its own in every row, stored so that it stays the same."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The numbered documents whose rows are not in `rejected`, without their numbers."""
+    return docs.join(stored(rejected.select(ROW), "rejected-documents"), ROW, "left_anti").drop(ROW)
+
+
+def all_but_one(docs: DataFrame, groups: DataFrame, group: str, first: Column) -> DataFrame:
+    """The rows of `groups` apart from the one of each group that the aggregate `first` names."""
+    members = groups.select(ROW, group).join(docs.select(ROW, "doc_id"), ROW)
+    stay = members.groupBy(group).agg(first.alias("first")).select(f"first.{ROW}")
+    return groups.select(ROW).join(stay, ROW, "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that their nearest labelled examples call toxic."""
-    scores = toxicity.score(docs, read_table(spark, folder, "labels").where(~held_out()))
+    docs = numbered(docs)
+    labels = read_table(spark, folder, "labels").where(~held_out()).join(docs.select(ROW, "doc_id"), "doc_id")
+    scores = toxicity.score(docs, labels, key=ROW)
     return without(docs, scores.where(F.col("score") >= TOXIC))
 
 
 def drop_without_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents without a word of any language."""
-    found = language_crf.identify(docs, ~held_out())
+    docs = numbered(docs)
+    found = language_crf.identify(docs, ~held_out(), key=ROW)
     return without(docs, found.where(F.col("language") == language_crf.UNKNOWN))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave one document of each group with equal texts."""
-    groups = exact_dedup.copy_groups(docs)
-    kept = without(docs, groups.where(~F.col("kept")))
-    repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1")
-    once = without(kept, repeated)
-    text = exact_dedup.normalized(F.col("text"))
-    several = without(kept, repeated, "left_semi").withColumn("same text", text).dropDuplicates(["doc_id", "same text"])
-    return once.union(several.drop("same text"))
+    docs = numbered(docs)
+    groups = stored(exact_dedup.copy_groups(docs, key=ROW).where("group_size > 1").select(ROW, "keep_id"), "copies")
+    return without(docs, all_but_one(docs, groups, "keep_id", F.max(F.struct("doc_id", ROW))))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave one document of each group whose fingerprints differ in few bits."""
-    groups = simhash.near_copies(docs, shingle=4, max_distance=4)
-    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    docs = numbered(docs)
+    groups = stored(simhash.near_copies(docs, key=ROW, shingle=4, max_distance=4).select(ROW, "component_id"), "near-copies")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    return without(docs, all_but_one(docs, groups, "component_id", smallest))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -45,6 +45,25 @@ def test_each_stage_drops_its_own(spark, folder, scratch):
     assert {r.doc_id for r in packed.select("doc_id").collect()} == left
 
 
+def test_rows_without_an_id_of_their_own(spark, folder, scratch):
+    """Made-up rows that share an id or have none are judged one by one."""
+    given = {r.doc_id: r for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+
+    def row(doc_id, of, more=""):
+        return (doc_id, given[of].text + more, *given[of][2:])
+
+    added = [row(None, 3, " nitwit doltish"), row(None, 4), row(None, 11), row(None, 6, " ta"), (None, "12 34", None, None, 0),
+             row(7, 8), (None, given[9].text[:900], "aa", "web", 0), (None, given[12].text[:900], "bb", "web", 0)]
+    docs = spark.createDataFrame([r for i, r in given.items() if i < 500 and i % 5] + added, spark.read.parquet(f"{folder}/documents.parquet").schema)
+    for n, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, folder).write.parquet(f"{scratch}/single-{n}")
+        docs = spark.read.parquet(f"{scratch}/single-{n}")
+    left = docs.collect()
+    assert {r.doc_id for r in left} == {None, *(i for i in range(500) if i % 5)}
+    assert {r.text for r in left if r.doc_id is None} == {given[9].text[:900], given[12].text[:900]}
+    assert [r.text for r in left if r.doc_id == 7] == [given[7].text]
+
+
 def test_empty_tables(rows, scratch):
     rows([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     rows([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")

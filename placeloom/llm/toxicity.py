@@ -8,13 +8,18 @@ inverted index whose postings lie in blocks: the greatest weight of a term in a
 block bounds what the block can score, and blocks below the k-th best score so
 far are skipped. Votes weigh more the nearer they are, and are calibrated by
 what the examples' own votes, each without itself, turned out to mean.
+
+Documents without a telling term are compared by all of their words, in an
+index of the same examples' words. Such vectors share many common words with
+every example, so that no block could be skipped, and all postings are added up.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from math import log, sqrt
 
 import ahocorasick
 import numpy as np
@@ -30,6 +35,8 @@ from placeloom.llm.stored import stored
 LETTERS = (4, 5, 6)
 #: Least log-likelihood ratio of a term and toxicity: chance alone reaches it once in 20 million terms.
 LEAST_RATIO = 30.0
+#: Added to distances over all words, where only copies and near copies come close: they outvote all others.
+COPY = 0.01
 WORD = re.compile(r"\w+")
 
 
@@ -68,19 +75,22 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     return [r.term for r in rows]
 
 
+def term_counter(terms: list[str]) -> Callable[[str], dict[int, int]]:
+    """A function that counts the terms (by their numbers) in a lower-cased text."""
+    finder = ahocorasick.Automaton()
+    for i, term in enumerate(terms):
+        finder.add_word(term, (i, len(term)))
+    finder.make_automaton()
+    return lambda text: Counter(i for end, (i, size) in finder.iter(text)
+                                if end < size or not WORD.match(text[end - size])) if terms else {}
+
+
 def term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
     """doc, terms (numbers in `terms`) and counts of every (doc, text) row."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        finder = ahocorasick.Automaton()
-        for i, term in enumerate(terms):
-            finder.add_word(term, (i, len(term)))
-        finder.make_automaton()
+        counter = term_counter(terms)
         for batch in in_parts(batches):
-            found = []
-            for text in batch.text:
-                text = (text or "").lower()
-                found.append(Counter(i for end, (i, size) in finder.iter(text)
-                                     if end < size or not WORD.match(text[end - size])) if terms else {})
+            found = [counter((text or "").lower()) for text in batch.text]
             yield pd.DataFrame({"doc": batch.doc, "terms": [list(f) for f in found], "counts": [list(f.values()) for f in found]})
 
     kind = docs.schema["doc"].dataType.simpleString()
@@ -126,9 +136,68 @@ class BlockMaxIndex:
         return [(-s, i) for s, i in best]
 
 
-def vote(near: list[tuple[float, int]], toxic: np.ndarray) -> float:
-    """The toxic part of the votes, each weighing the inverse of its distance."""
-    weights = np.array([1 / (1.05 - s) for s, _ in near])
+class WordIndex:
+    """Exact nearest examples by cosine over all words of whole texts."""
+
+    def __init__(self, texts: list[str]):
+        counts = [Counter(WORD.findall(t.lower())) for t in texts]
+        self.examples = len(texts)
+        self.words = {w: i for i, w in enumerate(dict.fromkeys(w for c in counts for w in c))}
+        sizes = np.array([len(c) for c in counts], np.int64)
+        words = np.fromiter((self.words[w] for c in counts for w in c), np.int32, sizes.sum())
+        weights = 1 + np.log(np.fromiter((n for c in counts for n in c.values()), np.float32, sizes.sum()))
+        places = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+        frequency = np.bincount(words, minlength=len(self.words))
+        self.unseen = float(np.log(1 + len(texts)) + 1)
+        idf = np.log((1 + len(texts)) / (1 + frequency)) + 1
+        self.idf = idf.tolist()
+        weights *= idf[words]
+        weights /= np.sqrt(np.bincount(places, weights.astype(float) ** 2, len(texts)))[places]
+        order = np.argsort(words, kind="stable")
+        self.places, self.weights = places[order], weights[order].astype(np.float32)
+        self.starts = np.concatenate([[0], np.cumsum(frequency)]).tolist()
+        # Common words have a weight for every example, which adds up faster than a list.
+        common = np.flatnonzero(frequency * 25 > len(texts)).tolist()
+        self.rows = np.zeros((len(common), len(texts)), np.float32)
+        self.common = {word: row for row, word in enumerate(common)}
+        for row, word in enumerate(common):
+            a, b = self.starts[word], self.starts[word + 1]
+            self.rows[row, self.places[a:b]] = self.weights[a:b]
+
+    def nearest(self, texts: list[str], k: int, without: list[int] | None = None) -> Iterator[list[tuple[float, int]]]:
+        """For each text the k best (cosine, example) with a cosine over 0, ties to the smaller example."""
+        for at in range(0, len(texts), 250):
+            part = texts[at:at + 250]
+            common = np.zeros((len(part), len(self.rows)), np.float32)
+            sizes, listed = np.ones(len(part)), []
+            for n, text in enumerate(part):
+                square, own = 0.0, []
+                for word, count in Counter(WORD.findall(text.lower())).items():
+                    i = self.words.get(word)
+                    weight = (1 + log(count)) * (self.unseen if i is None else self.idf[i])
+                    square += weight * weight
+                    if i in self.common:
+                        common[n, self.common[i]] = weight
+                    elif i is not None:
+                        own.append((self.starts[i], self.starts[i + 1], weight))
+                sizes[n] = sqrt(square) or 1.0
+                listed.append(own)
+            for n, (scores, own) in enumerate(zip(common @ self.rows, listed, strict=True)):
+                if own:
+                    weights = np.concatenate([self.weights[a:b] * np.float32(w) for a, b, w in own])
+                    scores += np.bincount(np.concatenate([self.places[a:b] for a, b, _ in own]), weights, self.examples)
+                if without is not None:
+                    scores[without[at + n]] = 0
+                scores = np.round(scores / np.float32(sizes[n]), 5)
+                least = np.partition(scores, -k)[-k] if k < len(scores) else 0
+                best = np.flatnonzero((scores >= least) & (scores > 0))
+                best = best[np.argsort(-scores[best], kind="stable")][:k]
+                yield [(min(1.0, float(scores[i])), int(i)) for i in best]
+
+
+def vote(near: list[tuple[float, int]], toxic: np.ndarray, least: float = 0.05) -> float:
+    """The toxic part of the votes, each weighing the inverse of its distance (plus `least`)."""
+    weights = np.array([1 / (1 + least - s) for s, _ in near])
     return float(weights @ toxic[[i for _, i in near]] / weights.sum())
 
 
@@ -151,8 +220,9 @@ def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     max_examples of them are drawn by a hash of the key, and at most max_terms
     terms are kept. Everything else covers all documents and whole texts.
     evidence lists the nearest examples with their keys, labels and cosines.
-    Documents without a telling term, empty and null texts among them, get the
-    rate of toxic examples without one. Null labels and keys are ignored in
+    Documents without a telling term are compared by all their words; those
+    that share no word with an example, empty and null texts among them, get the
+    rate of toxic examples without a word. Null labels and keys are ignored in
     `labels`; with nothing to learn from, every score is 0. Other columns are
     not read.
     """
@@ -173,26 +243,45 @@ def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         return dict(zip(map(int, found), (weights / np.linalg.norm(weights)).tolist(), strict=True))
 
     known = sorted(counted.join(drawn, "doc").collect(), key=lambda r: r.doc)
-    plain = [r.toxic for r in known if not r.terms]
     known = [r for r in known if r.terms]
     vectors = [vector(r.terms, r.counts) for r in known]
     toxic, names = np.array([r.toxic for r in known]), [r.doc for r in known]
     index = BlockMaxIndex(vectors)
+
     votes = [(vote(near, toxic), r.toxic) for i, r in enumerate(known) if (near := index.nearest(vectors[i], neighbours, i))]
     curve = rising_rates(*zip(*votes, strict=True)) if votes else None
-    otherwise = sum(plain) / (len(plain) + 1)
-    shared = spark.sparkContext.broadcast((index, toxic, names, curve, otherwise))
+
+    whole = sorted(rows.join(drawn, "doc").collect(), key=lambda r: (r.doc, r.text or ""))
+    all_toxic, all_names = np.array([r.toxic for r in whole]), [r.doc for r in whole]
+    texts = [r.text or "" for r in whole]
+    words = WordIndex(texts)
+    counter = term_counter(terms)
+    plain = [i for i, t in enumerate(texts) if not counter(t.lower())]
+    found = zip(plain, words.nearest([texts[i] for i in plain], neighbours, plain), strict=True)
+    votes = [(vote(near, all_toxic, COPY), whole[i].toxic) for i, near in found if near]
+    # Few toxic examples lack telling terms; above the votes they got, rates rise to 1 for a unanimous vote.
+    all_curve = None
+    if votes:
+        at, rates = rising_rates(*zip(*votes, strict=True))
+        all_curve = np.array([*at, max(votes)[0], 1.0]), np.array([*rates, rates[-1], 1.0])
+    wordless = [r.toxic for r in whole if not WORD.search(r.text or "")]
+    otherwise = sum(wordless) / (len(wordless) + 1)
+    shared = spark.sparkContext.broadcast(((index, toxic, names, curve, 0.05), (words, all_toxic, all_names, all_curve, COPY), otherwise))
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index, toxic, names, curve, otherwise = shared.value
-        for batch in batches:
+        telling, every, otherwise = shared.value
+        counter = term_counter(terms)
+        for batch in in_parts(batches):
             scores, evidence = [], []
-            for found, counts in zip(batch.terms, batch.counts, strict=True):
-                near = index.nearest(vector(found, counts), neighbours) if len(found) else []
-                scores.append(float(np.interp(vote(near, toxic), *curve)) if near and curve else otherwise)
+            counts = [counter((text or "").lower()) for text in batch.text]
+            others = every[0].nearest([t or "" for t, found in zip(batch.text, counts, strict=True) if not found], neighbours)
+            for found in counts:
+                index, toxic, names, curve, least = telling if found else every
+                near = index.nearest(vector(list(found), list(found.values())), neighbours) if found else next(others)
+                scores.append(float(np.interp(vote(near, toxic, least), *curve)) if near and curve else otherwise)
                 evidence.append([{"doc": names[i], "toxic": int(toxic[i]), "cosine": s} for s, i in near])
             yield pd.DataFrame({"doc": batch.doc, "score": scores, "evidence": evidence})
 
     kind = rows.schema["doc"].dataType.simpleString()
-    return counted.mapInPandas(judge, f"doc {kind}, score double, evidence array<struct<doc: {kind}, toxic: int, cosine: double>>"
-                               ).withColumnRenamed("doc", key)
+    return rows.mapInPandas(judge, f"doc {kind}, score double, evidence array<struct<doc: {kind}, toxic: int, cosine: double>>"
+                            ).withColumnRenamed("doc", key)

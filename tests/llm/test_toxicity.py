@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -31,7 +32,30 @@ def test_separates_documents_it_did_not_learn_from(rows):
     assert len(got) == len(docs)
     for i, _, toxic in docs:
         assert (got[i].score >= 0.3) == bool(toxic), got[i]
-        assert len(got[i].evidence) == (15 if toxic else 0)
+        assert len(got[i].evidence) == 15
+
+
+def test_copy_of_a_toxic_example_without_telling_terms(rows):
+    docs = made_up_documents()
+    threat = "quiet words that only this made up threat has in common with its own copy"
+    table = rows([(i, t) for i, t, _ in docs] + [(2000, threat), (2001, threat.upper())], "doc_id long, text string")
+    labels = rows([(i, y) for i, _, y in docs] + [(2000, 1)], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in toxicity.score(table, labels).collect()}
+    assert got[2001].score >= 0.3 and got[2001].evidence[0][:2] == (2000, 1)
+    assert all((got[i].score >= 0.3) == bool(toxic) for i, _, toxic in docs)
+
+
+def test_word_index_finds_the_exact_nearest():
+    texts = [t for _, t, _ in made_up_documents(150)] + ["", "ta ta ren"]
+    index = toxicity.WordIndex(texts)
+    counts = [Counter(t.split()) for t in texts]
+    idf = {w: np.log((1 + len(texts)) / (1 + sum(w in c for c in counts))) + 1 for w in set().union(*counts)}
+    vectors = [{w: (1 + np.log(n)) * idf[w] for w, n in c.items()} for c in counts]
+    size = [np.sqrt(sum(x * x for x in v.values())) for v in vectors]
+    for i, near in enumerate(index.nearest(texts, 15, without=list(range(len(texts))))):
+        plain = sorted((sum(x * v.get(w, 0) for w, x in vectors[i].items()) / (size[i] * size[j])
+                        for j, v in enumerate(vectors) if j != i and vectors[i].keys() & v.keys()), reverse=True)[:15]
+        assert np.allclose([s for s, _ in near], plain, atol=1e-4)
 
 
 def test_odd_rows(rows):

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeloom.llm import exact_dedup, exact_topk, language_crf, licence_scan, packing, piece_tokens, simhash, toxicity, web_archive
+from placeloom.llm import benchmark_overlap, exact_dedup, exact_topk, language_crf, licence_scan, packing, piece_tokens, simhash, toxicity, web_archive
 from placeloom.session import work_dir
 from placeloom.sources.tables import read_table
 
@@ -87,5 +87,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
                          "sequence_id", "offset")
 
 
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands in the benchmark, and in which of its items."""
+    found = benchmark_overlap.overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["words"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
 def tokenizer(file: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], file)

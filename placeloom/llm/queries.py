@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeloom.llm import benchmark_overlap, exact_dedup, exact_topk, language_crf, licence_scan, packing, piece_tokens, simhash, toxicity, web_archive
+from placeloom.llm import benchmark_overlap, exact_dedup, exact_topk, language_crf, licence_scan, packing, piece_tokens, simhash, toxicity, web_archive, whitening
 from placeloom.session import work_dir
 from placeloom.sources.tables import read_table
 
@@ -39,11 +40,16 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     return licence_scan.scan(read_table(spark, folder, "documents"))
 
 
-def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 best matches of every twentieth vector, over components in 64ths."""
+def vectors_in_64ths(spark: SparkSession, folder: str, shift: int = 0) -> DataFrame:
+    """The vectors without null, NaN or infinite components, as whole 64ths plus `shift`."""
     vectors = read_table(spark, folder, "embeddings").where(
         ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
-    vectors = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector"))
+    return vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + shift).alias("vector"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector, over components in 64ths."""
+    vectors = vectors_in_64ths(spark, folder)
     best = exact_topk.top_k(vectors, vectors.where("vec_id % 20 = 0").select("vec_id"), 20)
     return best.withColumnRenamed("id", "vec_id")
 
@@ -95,5 +101,25 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
 
 
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the 16 main components of all different ones.
+
+    The vectors are shifted far from the origin, where a covariance that is not
+    centred first would lose its digits; identity_error tells how far the
+    covariance of the result is from the identity.
+    """
+    vectors = vectors_in_64ths(spark, folder, 1_000_000)
+    different = whitening.different(vectors)
+    model = whitening.fit(different)
+    n, sums, size = model.moments.n, model.moments.sums, len(model.values)
+    covariance = whitening.moments(whitening.whiten(different, model)).covariance if size else np.empty((0, 0))
+    error = float(np.abs(covariance - np.eye(size)).max(initial=0))
+    apart = F.zip_with("vector", F.lit(sums.astype("int64")), lambda x, s: (x * n - s) * (x * n - s))
+    vectors = vectors.withColumn("deviation", F.aggregate(apart, F.lit(0).cast("long"), lambda a, b: a + b))
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("vector").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+                       F.element_at(F.lit(model.explained), F.col("at") + 1).alias("explained"), F.lit(error).alias("identity_error"))
+
+
 def tokenizer(file: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], file)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from placeloom.model import REQUEST_TABLE
 from placeloom.operators import (
-    audit, geo_checks, hierarchy, index_updates, places, quality, rank_model, search, sketches, tiles,
+    audit, autocomplete, geo_checks, hierarchy, index_updates, places, quality, rank_model, search, sketches, tiles,
 )
 from placeloom.plans import jobs
 from placeloom.session import work_dir
@@ -170,6 +170,11 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return places.documents(read_gazetteer(spark, folder), clean=True)
 
 
+def _labels(spark: SparkSession, folder: str) -> autocomplete.LabelIndex:
+    """The autocomplete index of all clean documents, stored."""
+    return autocomplete.write_index(_clean(spark, folder), work_dir(spark, "label-index"))
+
+
 def label_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every clean label, with positions."""
     return search.label_tokens(_clean(spark, folder))
@@ -192,15 +197,17 @@ def prefix_topk_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 def autocomplete_search(spark: SparkSession, folder: str) -> DataFrame:
     """Ten best label matches for every search request."""
-    docs = _index(_clean(spark, folder), "id", "layer", "label", "population_rank")
-    return search.autocomplete(read_table(spark, folder, REQUEST_TABLE), docs)
+    return autocomplete.complete(read_table(spark, folder, REQUEST_TABLE), _labels(spark, folder))
+
+
+def autocomplete_typo_tolerant(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten best label matches for every search request, with a typing mistake forgiven in each word."""
+    return autocomplete.complete_with_typos(read_table(spark, folder, REQUEST_TABLE), _labels(spark, folder))
 
 
 def autocomplete_within_box(spark: SparkSession, folder: str) -> DataFrame:
     """Ten best label matches inside every request's map box."""
-    return search.autocomplete(
-        read_table(spark, folder, REQUEST_TABLE), _clean(spark, folder), within_box=True
-    )
+    return search.autocomplete_within_box(read_table(spark, folder, REQUEST_TABLE), _clean(spark, folder))
 
 
 def exact_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,7 +387,7 @@ def any_field_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def unanswered_queries(spark: SparkSession, folder: str) -> DataFrame:
     """Typed texts that autocomplete leaves without an answer."""
-    return search.unanswered_queries(read_table(spark, folder, REQUEST_TABLE), _clean(spark, folder))
+    return search.unanswered_queries(read_table(spark, folder, REQUEST_TABLE), _labels(spark, folder))
 
 
 def map_label_tiles(spark: SparkSession, folder: str) -> DataFrame:

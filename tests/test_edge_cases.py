@@ -159,8 +159,8 @@ def test_nearest_without_radius(spark):
     assert spatial.nearest(q, c.limit(0), "qid", ["id"]).collect() == []
 
 
-def test_autocomplete_by_country_words_only(spark):
-    from placeloom.operators.search import autocomplete
+def test_autocomplete_by_country_words_only(spark, scratch):
+    from placeloom.operators.autocomplete import complete, write_index
 
     # Made-up places: every label names its country, whose words are frequent and long.
     docs = spark.createDataFrame([(i, "locality", f"Mill{i}, United Islands", i % 7) for i in range(60)],
@@ -169,7 +169,7 @@ def test_autocomplete_by_country_words_only(spark):
         [(1, "united islands", None), (2, "ISL unit mill5", None), (3, "united nowhere", None), (4, "united", "region")],
         "request_id long, query_text string, layer string")
     got = {}
-    for r in autocomplete(requests, docs).collect():
+    for r in complete(requests, write_index(docs, f"{scratch}/index")).collect():
         got.setdefault(r.request_id, {})[r.position] = r.id
     best = sorted(range(60), key=lambda i: (-(i % 7), i))
     assert got == {1: dict(enumerate(best[:10], 1)),

@@ -21,6 +21,7 @@ DOCUMENT_LAYERS = ("country", "region", "locality", "neighbourhood", "borough")
 
 RANK_TABLE = "population_ranks"
 REQUEST_TABLE = "search_requests"
+CENSUS_TABLE = "place_statistics"
 
 # The 26 columns of a raw layer row, in stored order.
 RAW_COLUMNS = (

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeloom.model import REQUEST_TABLE
+from placeloom.model import CENSUS_TABLE, REQUEST_TABLE
 from placeloom.operators import (
-    audit, autocomplete, geo_checks, hierarchy, index_updates, places, quality, rank_model, search, sketches, tiles,
+    audit, autocomplete, census, geo_checks, hierarchy, index_updates, places, quality, rank_model, search, sketches, tiles,
 )
 from placeloom.plans import jobs
 from placeloom.session import work_dir
@@ -395,3 +395,15 @@ def map_label_tiles(spark: SparkSession, folder: str) -> DataFrame:
     stored = work_dir(spark, "label-tiles")
     tiles.label_tiles(_clean(spark, folder)).write.partitionBy("zoom").parquet(stored)
     return spark.read.parquet(stored).select("zoom", "x", "y", "position", "id", "layer", "name", "population_rank")
+
+
+# Census figures --------------------------------------------------------------
+
+def population_unit_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Census counts recorded in thousands instead of people, corrected."""
+    return census.population_unit_errors(read_table(spark, folder, CENSUS_TABLE), read_gazetteer(spark, folder).ranks())
+
+
+def population_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Population of countries, regions and localities in 2010, 2015 and 2020, beside the sum of their parts."""
+    return census.population_as_of(read_gazetteer(spark, folder), read_table(spark, folder, CENSUS_TABLE), (2010, 2015, 2020))

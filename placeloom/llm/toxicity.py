@@ -18,12 +18,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from math import log, sqrt
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -32,7 +35,7 @@ from placeloom.llm.parts import in_parts
 from placeloom.llm.stored import stored
 
 #: A term's length in letters.
-LETTERS = (4, 5, 6)
+LETTERS = (4, 5, 6, 7, 8)
 #: Least log-likelihood ratio of a term and toxicity: chance alone reaches it once in 20 million terms.
 LEAST_RATIO = 30.0
 #: Added to distances over all words, where only copies and near copies come close: they outvote all others.
@@ -97,6 +100,19 @@ def term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
     return docs.select("doc", "text").mapInPandas(count, f"doc {kind}, terms array<int>, counts array<int>")
 
 
+def word_lists(terms: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Turns labelled texts into their different words and counts, and marks those without any of the terms."""
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counter = term_counter(terms)
+        for batch in in_parts(batches):
+            found = [word_counts(text) for text in batch.text]
+            yield batch[["doc", "mark", "toxic"]].assign(
+                plain=[not counter((text or "").lower()) for text in batch.text],
+                words=[list(f) for f in found], counts=[list(f.values()) for f in found])
+
+    return split
+
+
 class BlockMaxIndex:
     """Exact nearest examples by cosine, over postings in blocks."""
 
@@ -136,43 +152,51 @@ class BlockMaxIndex:
         return [(-s, i) for s, i in best]
 
 
+def word_counts(text: str | None) -> Counter[str]:
+    return Counter(WORD.findall((text or "").lower()))
+
+
 class WordIndex:
-    """Exact nearest examples by cosine over all words of whole texts."""
-
-    def __init__(self, texts: list[str]):
-        counts = [Counter(WORD.findall(t.lower())) for t in texts]
-        self.examples = len(texts)
-        self.words = {w: i for i, w in enumerate(dict.fromkeys(w for c in counts for w in c))}
-        sizes = np.array([len(c) for c in counts], np.int64)
-        words = np.fromiter((self.words[w] for c in counts for w in c), np.int32, sizes.sum())
-        weights = 1 + np.log(np.fromiter((n for c in counts for n in c.values()), np.float32, sizes.sum()))
-        places = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+    """Exact nearest examples by cosine over all words of whole texts.
+
+    words and counts hold a list for each example: its different words, and how often each occurs.
+    """
+
+    def __init__(self, words: pa.ListArray, counts: pa.ListArray):
+        self.examples = len(words)
+        coded = words.flatten().dictionary_encode()
+        self.words = {w: i for i, w in enumerate(coded.dictionary.to_pylist())}
+        sizes, words = pc.list_value_length(words).to_numpy(zero_copy_only=False), coded.indices.to_numpy(zero_copy_only=False)
+        weights = 1 + np.log(counts.flatten().to_numpy(zero_copy_only=False).astype(np.float32))
+        places = np.repeat(np.arange(self.examples, dtype=np.int32), sizes)
         frequency = np.bincount(words, minlength=len(self.words))
-        self.unseen = float(np.log(1 + len(texts)) + 1)
-        idf = np.log((1 + len(texts)) / (1 + frequency)) + 1
+        self.unseen = float(np.log(1 + self.examples) + 1)
+        idf = np.log((1 + self.examples) / (1 + frequency)) + 1
         self.idf = idf.tolist()
         weights *= idf[words]
-        weights /= np.sqrt(np.bincount(places, weights.astype(float) ** 2, len(texts)))[places]
+        weights /= np.sqrt(np.bincount(places, weights.astype(float) ** 2, self.examples))[places]
         order = np.argsort(words, kind="stable")
         self.places, self.weights = places[order], weights[order].astype(np.float32)
         self.starts = np.concatenate([[0], np.cumsum(frequency)]).tolist()
         # Common words have a weight for every example, which adds up faster than a list.
-        common = np.flatnonzero(frequency * 25 > len(texts)).tolist()
-        self.rows = np.zeros((len(common), len(texts)), np.float32)
+        common = np.flatnonzero(frequency * 25 > self.examples).tolist()
+        self.rows = np.zeros((len(common), self.examples), np.float32)
         self.common = {word: row for row, word in enumerate(common)}
         for row, word in enumerate(common):
             a, b = self.starts[word], self.starts[word + 1]
             self.rows[row, self.places[a:b]] = self.weights[a:b]
 
-    def nearest(self, texts: list[str], k: int, without: list[int] | None = None) -> Iterator[list[tuple[float, int]]]:
-        """For each text the k best (cosine, example) with a cosine over 0, ties to the smaller example."""
-        for at in range(0, len(texts), 250):
-            part = texts[at:at + 250]
+    def nearest(self, texts: Iterable[dict[str, int]], k: int, without: list[int] | None = None) -> Iterator[list[tuple[float, int]]]:
+        """For each text, given by its word counts, the k best (cosine, example)
+        with a cosine over 0, ties to the smaller example."""
+        texts, at = iter(texts), -250
+        while part := list(islice(texts, 250)):
+            at += 250
             common = np.zeros((len(part), len(self.rows)), np.float32)
             sizes, listed = np.ones(len(part)), []
             for n, text in enumerate(part):
                 square, own = 0.0, []
-                for word, count in Counter(WORD.findall(text.lower())).items():
+                for word, count in text.items():
                     i = self.words.get(word)
                     weight = (1 + log(count)) * (self.unseen if i is None else self.idf[i])
                     square += weight * weight
@@ -251,21 +275,24 @@ def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     votes = [(vote(near, toxic), r.toxic) for i, r in enumerate(known) if (near := index.nearest(vectors[i], neighbours, i))]
     curve = rising_rates(*zip(*votes, strict=True)) if votes else None
 
-    whole = sorted(rows.join(drawn, "doc").collect(), key=lambda r: (r.doc, r.text or ""))
-    all_toxic, all_names = np.array([r.toxic for r in whole]), [r.doc for r in whole]
-    texts = [r.text or "" for r in whole]
-    words = WordIndex(texts)
-    counter = term_counter(terms)
-    plain = [i for i, t in enumerate(texts) if not counter(t.lower())]
-    found = zip(plain, words.nearest([texts[i] for i in plain], neighbours, plain), strict=True)
-    votes = [(vote(near, all_toxic, COPY), whole[i].toxic) for i, near in found if near]
+    kind = rows.schema["doc"].dataType.simpleString()
+    whole = rows.join(drawn, "doc").withColumn("mark", F.xxhash64("text")).mapInPandas(
+        word_lists(terms), f"doc {kind}, mark long, toxic int, plain boolean, words array<string>, counts array<int>").toArrow()
+    whole = whole.sort_by([("doc", "ascending"), ("mark", "ascending")]).combine_chunks()
+    all_toxic, all_names = whole["toxic"].to_numpy(), whole["doc"].to_pylist()
+    lists = whole["words"].combine_chunks(), whole["counts"].combine_chunks()
+    words = WordIndex(*lists)
+    plain = np.flatnonzero(whole["plain"].to_numpy()).tolist()
+    counted_words = (dict(zip(*(x[i].as_py() for x in lists), strict=True)) for i in plain)
+    found = zip(plain, words.nearest(counted_words, neighbours, plain), strict=True)
+    votes = [(vote(near, all_toxic, COPY), int(all_toxic[i])) for i, near in found if near]
     # Few toxic examples lack telling terms; above the votes they got, rates rise to 1 for a unanimous vote.
     all_curve = None
     if votes:
         at, rates = rising_rates(*zip(*votes, strict=True))
         all_curve = np.array([*at, max(votes)[0], 1.0]), np.array([*rates, rates[-1], 1.0])
-    wordless = [r.toxic for r in whole if not WORD.search(r.text or "")]
-    otherwise = sum(wordless) / (len(wordless) + 1)
+    wordless = all_toxic[pc.list_value_length(lists[0]).to_numpy(zero_copy_only=False) == 0]
+    otherwise = float(wordless.sum() / (len(wordless) + 1))
     shared = spark.sparkContext.broadcast(((index, toxic, names, curve, 0.05), (words, all_toxic, all_names, all_curve, COPY), otherwise))
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -274,7 +301,7 @@ def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         for batch in in_parts(batches):
             scores, evidence = [], []
             counts = [counter((text or "").lower()) for text in batch.text]
-            others = every[0].nearest([t or "" for t, found in zip(batch.text, counts, strict=True) if not found], neighbours)
+            others = every[0].nearest((word_counts(t) for t, found in zip(batch.text, counts, strict=True) if not found), neighbours)
             for found in counts:
                 index, toxic, names, curve, least = telling if found else every
                 near = index.nearest(vector(list(found), list(found.values())), neighbours) if found else next(others)
@@ -282,6 +309,5 @@ def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
                 evidence.append([{"doc": names[i], "toxic": int(toxic[i]), "cosine": s} for s, i in near])
             yield pd.DataFrame({"doc": batch.doc, "score": scores, "evidence": evidence})
 
-    kind = rows.schema["doc"].dataType.simpleString()
     return rows.mapInPandas(judge, f"doc {kind}, score double, evidence array<struct<doc: {kind}, toxic: int, cosine: double>>"
                             ).withColumnRenamed("doc", key)

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,12 +48,12 @@ def test_copy_of_a_toxic_example_without_telling_terms(rows):
 
 def test_word_index_finds_the_exact_nearest():
     texts = [t for _, t, _ in made_up_documents(150)] + ["", "ta ta ren"]
-    index = toxicity.WordIndex(texts)
     counts = [Counter(t.split()) for t in texts]
+    index = toxicity.WordIndex(pa.array([list(c) for c in counts], pa.list_(pa.string())), pa.array([list(c.values()) for c in counts], pa.list_(pa.int32())))
     idf = {w: np.log((1 + len(texts)) / (1 + sum(w in c for c in counts))) + 1 for w in set().union(*counts)}
     vectors = [{w: (1 + np.log(n)) * idf[w] for w, n in c.items()} for c in counts]
     size = [np.sqrt(sum(x * x for x in v.values())) for v in vectors]
-    for i, near in enumerate(index.nearest(texts, 15, without=list(range(len(texts))))):
+    for i, near in enumerate(index.nearest(map(toxicity.word_counts, texts), 15, without=list(range(len(texts))))):
         plain = sorted((sum(x * v.get(w, 0) for w, x in vectors[i].items()) / (size[i] * size[j])
                         for j, v in enumerate(vectors) if j != i and vectors[i].keys() & v.keys()), reverse=True)[:15]
         assert np.allclose([s for s, _ in near], plain, atol=1e-4)

@@ -22,8 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeloom.llm.stored import stored
-from placeloom.session import work_dir
+from placeloom.session import stored, work_dir
 
 #: Levels of a tree that one task builds or proves.
 BLOCK_LEVELS = 12

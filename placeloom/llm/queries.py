@@ -31,7 +31,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archive = work_dir(spark, "web-archive")
     web_archive.write_archive(read_table(spark, folder, "pages"), archive, "1970-01-01T00:00:00Z")
     return web_archive.read_archive(spark, archive).select(
-        F.col("record_id").cast("long").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.col("record_id").try_cast("long").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.col("digest").alias("payload_digest"), "record_type", F.col("refers_to").cast("long").alias("refers_to"))
 
 

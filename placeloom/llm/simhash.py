@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from placeloom.llm.components import smallest_reachable
-from placeloom.llm.stored import stored
+from placeloom.operators.components import smallest_reachable
+from placeloom.session import stored
 
 BYTES = 8
 SEED = 42

@@ -11,7 +11,8 @@ one with the smallest; rows without a doc_id stay only if none of them has one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placeloom.llm import exact_dedup, language_crf, packing, simhash, toxicity
@@ -24,8 +25,20 @@ ROW = "row_key"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a key of its own in every row, stored so that it stays the same."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    """The documents with a key of its own in every row.
+
+    The key is the row's place in the files that hold it. It stays the same
+    however often they are read, without another copy of the texts.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:  # not read from files
+        docs = stored(docs, "documents")
+    file = F.col("_metadata.file_path")
+    files = docs.select(file.alias("row_file")).distinct().withColumn("n", F.row_number().over(Window.orderBy("row_file")))
+    rows = docs.select("*", file.alias("row_file"), F.col("_metadata.row_index").alias("row_index"))
+    return rows.join(stored(files, "document-files"), "row_file").withColumn(
+        ROW, F.shiftleft(F.col("n").cast("long"), 36) + F.col("row_index")).select(*docs.columns, ROW)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

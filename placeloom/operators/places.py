@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from placeloom.functions.coords import point_from_parts, point_parts
 from placeloom.functions.labels import clean_label, export_label
 from placeloom.model import DOCUMENT_LAYERS, NESTED_DOC_COLUMNS
+from placeloom.operators.revisions import latest_revisions
 from placeloom.sources.tables import Gazetteer
 
 _COORDS = ("lbl_latitude", "lbl_longitude", "geom_latitude", "geom_longitude")
@@ -201,6 +202,15 @@ def documents(
     return out
 
 
+def current_points(layer: DataFrame, *keep: str) -> DataFrame:
+    """id, the columns to keep, lat and lon of the latest revision of every place
+    of a layer that has a clean point on the globe."""
+    rows = latest_revisions(layer.select("id", "lastmodified", "file_hash", *keep, *_COORDS), ("id",))
+    lat, lon = point_from_parts(clean=True)
+    points = rows.select("id", *keep, *point_parts()).select("id", *keep, lat.alias("lat"), lon.alias("lon"))
+    return points.where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
+
+
 def nest(docs: DataFrame) -> DataFrame:
     """Fold lat and lon into one lat_lon point placed after name."""
     return docs.withColumn(

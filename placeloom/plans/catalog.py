@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from placeloom.model import CENSUS_TABLE, REQUEST_TABLE
 from placeloom.operators import (
-    audit, autocomplete, census, geo_checks, hierarchy, index_updates, places, quality, rank_model, search, sketches, tiles,
+    audit, autocomplete, census, geo_checks, hierarchy, index_updates, places, quality, rank_model, search, settlements, sketches, tiles,
 )
 from placeloom.plans import jobs
 from placeloom.session import work_dir
@@ -266,6 +266,18 @@ def place_density_grid(spark: SparkSession, folder: str) -> DataFrame:
     return geo_checks.place_density_grid(places.documents(read_gazetteer(spark, folder)))
 
 
+def settlement_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Localities that lie close together, grouped across borders."""
+    return settlements.settlement_clusters(places.current_points(read_gazetteer(spark, folder).localities))
+
+
+def region_outlines(spark: SparkSession, folder: str) -> DataFrame:
+    """The corners of every region's outline, stored together with the localities outside theirs."""
+    stored = work_dir(spark, "region-outlines")
+    jobs.store_region_outlines(read_gazetteer(spark, folder), stored)
+    return spark.read.parquet(f"{stored}/outlines").select("region_id", "position", "lon", "lat")
+
+
 # Hierarchy -----------------------------------------------------------------
 
 def locality_hierarchy(spark: SparkSession, folder: str) -> DataFrame:

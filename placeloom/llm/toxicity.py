@@ -114,39 +114,43 @@ def word_lists(terms: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[
 
 
 class BlockMaxIndex:
-    """Exact nearest examples by cosine, over postings in blocks."""
+    """Exact nearest examples by cosine, over postings in blocks.
+
+    Postings lie in a few flat arrays, in order of term and block; starts tells
+    where those of each term and block begin, most holds their greatest weight.
+    """
 
     def __init__(self, vectors: list[dict[int, float]], block: int = 64):
         # Examples that share their strongest term lie together, which keeps bounds tight.
         self.order = sorted(range(len(vectors)), key=lambda i: (max(vectors[i], key=vectors[i].get), i))
-        self.block = block
-        postings: dict[int, dict[int, tuple[list, list]]] = {}
-        for place, i in enumerate(self.order):
-            for term, weight in vectors[i].items():
-                places, weights = postings.setdefault(term, {}).setdefault(place // block, ([], []))
-                places.append(place % block)
-                weights.append(weight)
-        self.postings = {t: {b: (np.array(p), np.array(w)) for b, (p, w) in blocks.items()} for t, blocks in postings.items()}
-        self.most = {t: (np.array(list(blocks)), np.array([w.max() for _, w in blocks.values()]))
-                     for t, blocks in self.postings.items()}
-        self.blocks = -(-len(vectors) // block)
+        self.block, self.blocks = block, -(-len(vectors) // block)
+        sizes = np.array([len(vectors[i]) for i in self.order], np.int64)
+        terms = np.fromiter((t for i in self.order for t in vectors[i]), np.int64, sizes.sum())
+        weights = np.fromiter((w for i in self.order for w in vectors[i].values()), float, sizes.sum())
+        places = np.repeat(np.arange(len(vectors)), sizes)
+        self.terms = int(terms.max(initial=-1)) + 1
+        part = terms * self.blocks + places // block
+        order = np.argsort(part, kind="stable")
+        self.places, self.weights = (places % block).astype(np.int32)[order], weights[order]
+        self.starts = np.searchsorted(part[order], np.arange(self.terms * self.blocks + 1))
+        most = np.zeros(self.terms * self.blocks)
+        np.maximum.at(most, part, weights)
+        self.most = most.reshape(self.terms, self.blocks)
 
     def nearest(self, query: dict[int, float], k: int, without: int | None = None) -> list[tuple[float, int]]:
         """The k best (cosine, example) with a cosine over 0, ties to the smaller example."""
-        bounds = np.zeros(self.blocks)
-        for term, weight in query.items():
-            if term in self.most:
-                at, most = self.most[term]
-                bounds[at] += weight * most
+        terms = np.array([t for t in query if t < self.terms], np.int64)
+        asked = np.array([query[t] for t in terms.tolist()])
+        bounds = asked @ self.most[terms] if len(terms) else np.zeros(self.blocks)
         best: list[tuple[float, int]] = []
         for b in np.argsort(-bounds, kind="stable").tolist():
             if bounds[b] <= 0 or len(best) == k and bounds[b] < -best[-1][0] - 1e-9:
                 break
             scores = np.zeros(self.block)
-            for term, weight in query.items():
-                if b in self.postings.get(term, ()):
-                    at, weights = self.postings[term][b]
-                    scores[at] += weight * weights
+            parts = terms * self.blocks + b
+            for weight, i, j in zip(asked.tolist(), self.starts[parts].tolist(), self.starts[parts + 1].tolist(), strict=True):
+                if i < j:
+                    scores[self.places[i:j]] += weight * self.weights[i:j]
             own = ((-round(float(scores[p]), 9), self.order[b * self.block + p]) for p in np.flatnonzero(scores).tolist())
             best = sorted([*best, *(x for x in own if x[1] != without)])[:k]
         return [(-s, i) for s, i in best]

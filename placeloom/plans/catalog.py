@@ -311,6 +311,13 @@ def raw_layer_validation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.validation_failures(spark.read.parquet(out).where("not valid"))
 
 
+def key_rule_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns that nearly determine others in each raw layer, stored together with the rows that break these rules."""
+    stored = work_dir(spark, "key-rules")
+    jobs.store_key_rules(read_gazetteer(spark, folder), stored)
+    return spark.read.parquet(f"{stored}/rules").select("layer", "determinant", "dependent", "row_count", "breaks")
+
+
 def place_revision_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all raw layer rows into a current-places table."""
     rows = audit.all_layer_rows(read_gazetteer(spark, folder))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from placeloom.model import CENSUS_TABLE, REQUEST_TABLE
 from placeloom.operators import (
-    audit, autocomplete, census, geo_checks, hierarchy, index_updates, places, quality, rank_model, search, settlements, sketches, tiles,
+    audit, autocomplete, census, geo_checks, hierarchy, index_updates, map_order, places, quality, rank_model, search, settlements, sketches, tiles,
 )
 from placeloom.plans import jobs
 from placeloom.session import work_dir
@@ -332,6 +332,13 @@ def places_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_partitioned(spark, table)
 
 
+def places_curve_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean documents stored by their place on the map, read back with the number of their file."""
+    stored = work_dir(spark, "places-on-the-map")
+    map_order.write_in_map_order(_clean(spark, folder), stored)
+    return spark.read.parquet(stored)
+
+
 def search_document_export(spark: SparkSession, folder: str) -> DataFrame:
     """Nested documents of all layers appended to one index folder, read back."""
     index = work_dir(spark, "search-index")

@@ -299,6 +299,10 @@ def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     otherwise = float(wordless.sum() / (len(wordless) + 1))
     shared = spark.sparkContext.broadcast(((index, toxic, names, curve, 0.05), (words, all_toxic, all_names, all_curve, COPY), otherwise))
 
+    # Arrow keeps what is freed for itself; later jobs of this process need it.
+    del whole, lists
+    pa.default_memory_pool().release_unused()
+
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         telling, every, otherwise = shared.value
         counter = term_counter(terms)

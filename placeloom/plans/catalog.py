@@ -361,7 +361,7 @@ def approx_top_query_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted population rank for places without one."""
-    return rank_model.impute_ranks(read_gazetteer(spark, folder))
+    return rank_model.impute_ranks(read_gazetteer(spark, folder), read_table(spark, folder, CENSUS_TABLE))
 
 
 def layer_csv_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Jobs without a SQL statement, checked against brute-force versions that
 compare every pair (fine at this size), on the sf0.01 tables."""
 
-import math
 from collections import defaultdict
 
 import duckdb
@@ -227,25 +226,21 @@ def test_top_query_words_exact(spark, tables):
 
 
 def test_rank_model_held_out_error(spark, sf01):
-    """Held-out error of the rank model against the best constant guess.
-
-    In these tables rank is independent of every place feature (the mean
-    rank is the same across layers, sources and child counts), so the
-    achievable result is to match the constant, not beat it."""
+    """The squared error on held-out places is less than half that of the best constant guess."""
     from pyspark.sql import functions as F
 
     from placeloom.operators import rank_model
-    from placeloom.sources.tables import read_gazetteer
+    from placeloom.sources.tables import read_gazetteer, read_table
 
-    feats = rank_model.place_features(read_gazetteer(spark, sf01)).where(F.col("rank").isNotNull())
+    census = read_table(spark, sf01, "place_statistics")
+    feats = rank_model.place_features(read_gazetteer(spark, sf01), census).where(F.col("rank").isNotNull())
     train, test = feats.randomSplit([0.8, 0.2], seed=3)
     model = rank_model.rank_pipeline().fit(train)
     pred = model.transform(test).select("rank", "prediction").collect()
     mean = sum(r.rank for r in train.select("rank").collect()) / train.count()
     mse_model = sum((r.rank - r.prediction) ** 2 for r in pred) / len(pred)
     mse_const = sum((r.rank - mean) ** 2 for r in pred) / len(pred)
-    assert mse_model <= mse_const * 1.02
-    assert not math.isnan(mse_model)
+    assert mse_model < mse_const / 2
     imputed = catalog.rank_imputation(spark, sf01)
     assert imputed.where((F.col("population_rank") < 0) | (F.col("population_rank") > 18)).isEmpty()
 

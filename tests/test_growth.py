@@ -44,3 +44,11 @@ def test_boxes_are_not_broadcast_by_cell_and_places_are_read_once(spark):
     assert _plan(inside).count("Scan ExistingRDD") == 2
     assert {(r.request_id, r.id) for r in inside.collect()} == {(1, 1), (1, 2), (2, 1), (2, 2), (2, 3)}
     assert {(r.request_id, r.position, r.id) for r in typed.collect()} == {(1, 1, 1), (2, 1, 3), (2, 2, 2), (2, 3, 1)}
+
+
+def test_repair_compares_no_more_than_the_nearest_localities(spark, monkeypatch):
+    monkeypatch.setattr(geo_checks.spatial, "pairs_within", None)  # lists every locality within the radius
+    near = _localities(spark, [(i, "Ode", str(10 + i / 1000), "20") for i in range(1, 60)])
+    lost = _localities(spark, [(100, "An", "10.0", "20"), (100, "An", "10.0301", "20"), (101, "An", "50", "20")]).withColumn("locality_id", F.lit(-1).cast("long"))
+    found = geo_checks.orphan_neighbourhood_repair(Gazetteer(localities=near, neighbourhoods=lost))
+    assert [(r.id, r.locality_id, round(r.distance_km, 3)) for r in found.collect()] == [(100, 30, 0.011)]

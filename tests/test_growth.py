@@ -1,10 +1,12 @@
 """What searches store and pass on grows no faster than the places and requests."""
 
+import re
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from placeloom.operators import geo_checks, search
+from placeloom.model import LAYER_TABLES, RAW_COLUMNS, RAW_SCHEMA
+from placeloom.operators import autocomplete, geo_checks, hierarchy, key_rules, quality, search, tiles
 from placeloom.operators.autocomplete import write_index
 from placeloom.sources.tables import Gazetteer
 
@@ -52,3 +54,18 @@ def test_repair_compares_no_more_than_the_nearest_localities(spark, monkeypatch)
     lost = _localities(spark, [(100, "An", "10.0", "20"), (100, "An", "10.0301", "20"), (101, "An", "50", "20")]).withColumn("locality_id", F.lit(-1).cast("long"))
     found = geo_checks.orphan_neighbourhood_repair(Gazetteer(localities=near, neighbourhoods=lost))
     assert [(r.id, r.locality_id, round(r.distance_km, 3)) for r in found.collect()] == [(100, 30, 0.011)]
+
+
+def test_places_without_descendants_are_only_counted(spark, monkeypatch):
+    followed, closure = [], hierarchy.closure
+    monkeypatch.setattr(hierarchy, "closure", lambda links: (followed.append(links.count()), closure(links))[1])
+    keys = ["id", "parent_id", "country_id", "region_id", "locality_id"]
+
+    def layer(*rows):
+        return spark.createDataFrame([tuple(r.get(k) for k in keys) for r in rows], ", ".join(f"{k} long" for k in keys))
+
+    twice = [{"id": 99, "region_id": 3}, {"id": 99, "country_id": 2}]  # one place with two parents
+    g = Gazetteer(continents=layer({"id": 1}), countries=layer({"id": 2, "parent_id": 1}), regions=layer({"id": 3, "country_id": 2}),
+                  localities=layer(*({"id": i, "region_id": 3} for i in range(10, 60)), *twice), neighbourhoods=layer(), boroughs=layer())
+    assert {tuple(r) for r in hierarchy.descendant_counts(g).collect()} == {(1, 53, 1), (2, 52, 2), (3, 51, 51)}
+    assert followed == [4]

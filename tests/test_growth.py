@@ -69,3 +69,12 @@ def test_places_without_descendants_are_only_counted(spark, monkeypatch):
                   localities=layer(*({"id": i, "region_id": 3} for i in range(10, 60)), *twice), neighbourhoods=layer(), boroughs=layer())
     assert {tuple(r) for r in hierarchy.descendant_counts(g).collect()} == {(1, 53, 1), (2, 52, 2), (3, 51, 51)}
     assert followed == [4]
+
+
+def test_coarse_tiles_start_from_the_best_places_of_finer_ones(spark, monkeypatch):
+    placed, best = [], tiles._best
+    monkeypatch.setattr(tiles, "_best", lambda rows, *more: (placed.append(rows.count()), best(rows, *more))[1])
+    docs = spark.range(200).selectExpr("id", "'locality' layer", "'Ode' name", "cast(id % 7 as int) population_rank", "10.0D lat", "20.0D lon")
+    found = tiles.label_tiles(docs, k=3)
+    assert placed == [200, 3, 3, 3]
+    assert {(r.zoom, r.position, r.id) for r in found.collect()} == {(z, p + 1, 6 + 7 * p) for z in range(13) for p in range(3)}

@@ -16,15 +16,17 @@ from placeloom.sources.tables import Gazetteer
 def duplicate_ids(g: Gazetteer) -> DataFrame:
     """Ids held by two or more raw rows across the six layers.
 
-    Ids are counted first. Only rows of repeated ids are then compared whole:
-    collapsed to distinct rows with a multiplicity, so that exact copies are
-    counted without comparing rows pairwise.
+    Ids are counted first. Only rows of repeated ids are then compared, by a
+    digest of all their columns: collapsed to distinct rows with a multiplicity,
+    so that exact copies are counted without comparing rows pairwise.
     """
-    rows = all_layer_rows(g).where(F.col("id").isNotNull())
+    values = (F.coalesce(F.concat(F.length(F.col(c).cast("string")), F.lit(":"), F.col(c).cast("string")), F.lit("-")) for c in RAW_COLUMNS)
+    rows = all_layer_rows(g).where(F.col("id").isNotNull()).select(
+        "id", "placetype", "lastmodified", F.unhex(F.sha2(F.concat(*values), 256)).alias("digest"))
     repeated = all_layer_rows(g, ["id"]).where(F.col("id").isNotNull()).groupBy(F.col("id").alias("r_id")).agg(
         F.count(F.lit(1)).alias("n")).where("n > 1")
     rows = rows.join(repeated, rows.id == F.col("r_id"), "left_semi")
-    distinct_rows = rows.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    distinct_rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
     return (
         distinct_rows.groupBy("id")
         .agg(

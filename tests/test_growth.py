@@ -87,3 +87,26 @@ def test_repeated_ids_are_counted_without_whole_rows(spark):
     found = quality.duplicate_ids(Gazetteer(**dict.fromkeys(LAYER_TABLES.values(), table.limit(0)) | {"regions": table}))
     assert not re.search(r"keys=\[[^\]]*geom_hash", _plan(found))
     assert [tuple(r) for r in found.collect()] == [(1, 3, 1, 1, 1)]
+
+
+def _answers_in_parts(spark, scratch, monkeypatch, complete):
+    """What is answered if the first part holds two places, and how many parts were looked through."""
+    docs = spark.range(300).selectExpr(
+        "id", "if(id % 3 = 0, 'region', 'locality') layer", "concat(if(id % 50 = 7, 'Wenrus', 'Ode'), ', ', if(id % 2 = 0, 'Ohio', 'Utah')) label",
+        "cast(id % 9 as int) population_rank")
+    requests = spark.createDataFrame([(1, "od oh", None), (2, "wen ut", None), (3, "wenrsu utah", None), (4, "o u", "region"), (5, "wen oh", None)],
+                                     "request_id long, query_text string, layer string")
+    looked, store = [], autocomplete.stored
+    monkeypatch.setattr(autocomplete, "stored", lambda df, purpose: (looked.append(purpose), store(df, purpose))[1])
+    found = []
+    for size in (2, 1 << 16):
+        monkeypatch.setattr(autocomplete, "FIRST_PART", size)
+        found.append(sorted(map(tuple, complete(requests, write_index(docs, f"{scratch}/{size}")).collect())))
+    assert found[0] == found[1]
+    return found[0], looked.count("places-of-words") - 1
+
+
+def test_short_words_are_answered_by_the_best_places(spark, scratch, monkeypatch):
+    found, parts = _answers_in_parts(spark, scratch, monkeypatch, autocomplete.complete)
+    assert parts > 1
+    assert [r[2] for r in found if r[0] == 1] == [8, 26, 44, 62, 80, 98, 116, 134, 152, 170]

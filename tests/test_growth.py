@@ -110,3 +110,8 @@ def test_short_words_are_answered_by_the_best_places(spark, scratch, monkeypatch
     found, parts = _answers_in_parts(spark, scratch, monkeypatch, autocomplete.complete)
     assert parts > 1
     assert [r[2] for r in found if r[0] == 1] == [8, 26, 44, 62, 80, 98, 116, 134, 152, 170]
+
+
+def test_mistyped_words_are_looked_for_in_parts(spark, scratch, monkeypatch):
+    found, _ = _answers_in_parts(spark, scratch, monkeypatch, autocomplete.complete_with_typos)
+    assert [r[0] for r in found] == [1] * 10 + [2] * 6 + [3] * 6 + [4] * 10

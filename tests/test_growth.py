@@ -115,3 +115,15 @@ def test_short_words_are_answered_by_the_best_places(spark, scratch, monkeypatch
 def test_mistyped_words_are_looked_for_in_parts(spark, scratch, monkeypatch):
     found, _ = _answers_in_parts(spark, scratch, monkeypatch, autocomplete.complete_with_typos)
     assert [r[0] for r in found] == [1] * 10 + [2] * 6 + [3] * 6 + [4] * 10
+
+
+def _labels(spark):
+    return spark.createDataFrame([(1, "locality", "Ode, Odessa", 3), (1, "locality", "Od", None), (2, "region", "Odessa", 9), (2, "region", "Odessa", 9)],
+                                 "id long, layer string, label string, population_rank int")
+
+
+def test_postings_shuffle_words_and_not_their_prefixes(spark):
+    found = search.autocomplete_index(_labels(spark))
+    assert "HashAggregate" not in _plan(found)
+    terms = ["o", "od", "ode", "odes", "odess", "odessa"]
+    assert sorted(map(tuple, found.collect())) == sorted((t, i) for t in terms for i in (1, 2))

@@ -133,3 +133,9 @@ def test_posting_sizes_group_by_term_alone(spark):
     found = search.prefix_posting_sizes(_labels(spark).where("label <> 'Odessa'"))
     assert not re.search(r"keys=\[(term#\d+, id#|id#\d+L?, term#)", _plan(found))
     assert {r.term: r.places for r in found.collect()} == dict.fromkeys(["o", "od", "ode", "odes", "odess", "odessa"], 1)
+
+
+def test_suggestions_cut_the_places_of_a_word_before_its_prefixes(spark):
+    found = search.prefix_topk_suggestions(_labels(spark), k=2)
+    assert re.search(r"WindowGroupLimit \[word#", _plan(found))
+    assert [(r.position, r.id, r.label) for r in found.where("term = 'od'").orderBy("position").collect()] == [(1, 2, "Odessa"), (2, 1, "Ode, Odessa")]

@@ -139,3 +139,10 @@ def test_suggestions_cut_the_places_of_a_word_before_its_prefixes(spark):
     found = search.prefix_topk_suggestions(_labels(spark), k=2)
     assert re.search(r"WindowGroupLimit \[word#", _plan(found))
     assert [(r.position, r.id, r.label) for r in found.where("term = 'od'").orderBy("position").collect()] == [(1, 2, "Odessa"), (2, 1, "Ode, Odessa")]
+
+
+def test_only_columns_that_repeat_their_values_are_paired(spark):
+    rows = spark.range(40).selectExpr("id", "id % 8 region", "id % 4 country", "cast(null as string) note")
+    assert sorted(key_rules.possible_pairs(rows)) == [("country", "region"), ("region", "country")]
+    rules, _ = key_rules.discover(rows)
+    assert [tuple(r) for r in rules.collect()] == [("region", "country", 40, 0)]

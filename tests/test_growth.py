@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from placeloom.model import LAYER_TABLES, RAW_COLUMNS, RAW_SCHEMA
-from placeloom.operators import autocomplete, geo_checks, hierarchy, key_rules, quality, search, tiles
+from placeloom.operators import autocomplete, geo_checks, hierarchy, key_rules, quality, search, settlements, tiles
 from placeloom.operators.autocomplete import write_index
 from placeloom.sources.tables import Gazetteer
 
@@ -173,3 +173,10 @@ def test_query_words_are_linked_to_terms_and_not_to_label_words(spark, scratch,
     found = autocomplete.complete(requests, write_index(docs, f"{scratch}/index"))
     assert [r.id for r in found.orderBy("position").collect()] == list(range(10))
     assert rows["rarest-links"] == [1]
+
+
+def test_a_crowded_cell_is_one_neighbour(spark, monkeypatch):
+    rows = _rows_stored(monkeypatch, settlements)
+    places = spark.range(100).selectExpr("id", "10 + id / 1e5 lat", "20.0D lon").union(spark.createDataFrame([(100, 10.07, 20.0)], "id long, lat double, lon double"))
+    assert {tuple(r) for r in settlements.settlement_clusters(places).collect()} == {(i, 0, True, 101) for i in range(101)}
+    assert rows["settlement-neighbours"][0] <= 2

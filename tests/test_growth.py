@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from placeloom.model import LAYER_TABLES, RAW_COLUMNS, RAW_SCHEMA
-from placeloom.operators import autocomplete, geo_checks, hierarchy, key_rules, quality, search, settlements, tiles
+from placeloom.operators import autocomplete, geo_checks, hierarchy, key_rules, quality, search, settlements, spatial, tiles
 from placeloom.operators.autocomplete import write_index
 from placeloom.sources.tables import Gazetteer
 
@@ -180,3 +180,9 @@ def test_a_crowded_cell_is_one_neighbour(spark, monkeypatch):
     places = spark.range(100).selectExpr("id", "10 + id / 1e5 lat", "20.0D lon").union(spark.createDataFrame([(100, 10.07, 20.0)], "id long, lat double, lon double"))
     assert {tuple(r) for r in settlements.settlement_clusters(places).collect()} == {(i, 0, True, 101) for i in range(101)}
     assert rows["settlement-neighbours"][0] <= 2
+
+
+def test_near_searches_probe_only_cubes_within_reach(spark):
+    points = spark.range(200).selectExpr("id * 0.7D - 70 lat", "id * 1.7D - 170 lon")
+    cubes = points.select(F.size(spatial._nested_within(F.col("lat"), F.col("lon"), F.lit(0.01), F.lit(6))).alias("n"))
+    assert cubes.agg(F.avg("n")).first()[0] < 1.2

@@ -135,6 +135,12 @@ def test_posting_sizes_group_by_term_alone(spark):
     assert {r.term: r.places for r in found.collect()} == dict.fromkeys(["o", "od", "ode", "odes", "odess", "odessa"], 1)
 
 
+def test_posting_sizes_count_equal_words_before_their_prefixes(spark):
+    found = search.prefix_posting_sizes(_labels(spark))
+    assert re.search(r"keys=\[word#\d+, known#", _plan(found))
+    assert {r.term: r.places for r in found.collect()} == dict.fromkeys(["o", "od", "ode", "odes", "odess", "odessa"], 2)
+
+
 def test_suggestions_cut_the_places_of_a_word_before_its_prefixes(spark):
     found = search.prefix_topk_suggestions(_labels(spark), k=2)
     assert re.search(r"WindowGroupLimit \[word#", _plan(found))
